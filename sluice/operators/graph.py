@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 MAX_ROUNDS = 100
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+def _undirected(e: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
@@ -43,9 +42,9 @@ def _small_star(e: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``node``, ``component`` (the smallest node of its component). ``edges`` has ``src``, ``dst``.
 
-    Self-loops make isolated nodes appear; ``nodes`` adds nodes that have no edge at all.
+    Self-loops are dropped; ``nodes`` adds nodes without edges to other nodes (own components).
     """
-    e = _undirected(edges.where(F.col("src") != F.col("dst"))).checkpoint()
+    e = _undirected(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).where(F.col("u") != F.col("v")).checkpoint()
     for _ in range(MAX_ROUNDS):
         before = e
         e = _large_star(e)
@@ -56,7 +55,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     labels = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component")).select(
         F.col("u").alias("node"), "component"
     )
-    all_nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+    all_nodes = e.select(F.col("u").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     return all_nodes.distinct().join(labels, "node", "left").select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluice import catalog
 from sluice.operators.quality import between, failed_rules, gate, in_set, load_suite, not_null, validate
 from sluice.plans.common import snapshots
+from sluice.plans.sqlparts import BANDS_SQL, LATEST_RUN, decimal_text, suite_cells_sql, suite_counts_sql
 from sluice.sources.tables import read_table, resolve_run
 from sluice.sources.results import ResultHistory, run_name_of
 from sluice.session import work_path
@@ -126,3 +127,76 @@ def shared_table_checks(spark: SparkSession, folder: str) -> DataFrame:
             r.select(F.lit(table).alias("table_name"), "check", "column_name", "row_count", "considered", "unexpected", "success")
         )
     return parts[0].unionByName(parts[1])
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------------
+
+
+def _per_run_check_sql(considered: str, unexpected: str) -> str:
+    return f"""
+SELECT run_date, count(*)::BIGINT AS row_count, count(*) FILTER (WHERE {considered})::BIGINT AS considered,
+  count(*) FILTER (WHERE {unexpected})::BIGINT AS unexpected,
+  (count(*) FILTER (WHERE {considered}) = 0 OR count(*) FILTER (WHERE {unexpected}) = 0) AS success
+FROM app_snapshots GROUP BY run_date
+"""
+
+
+CHECK_NOT_NULL_APPID_SQL = _per_run_check_sql("TRUE", "appid IS NULL")
+CHECK_DISCOUNT_RANGE_SQL = _per_run_check_sql(
+    "discount IS NOT NULL", f"discount IS NOT NULL AND coalesce(NOT ({decimal_text('discount')} BETWEEN 0 AND 100), TRUE)"
+)
+CHECK_OWNERS_BANDS_SQL = _per_run_check_sql("owners IS NOT NULL", f"owners IS NOT NULL AND NOT list_contains({BANDS_SQL}, owners)")
+
+RUN_CHECK_SUITE_SQL = f"""
+WITH {suite_counts_sql('catalog', f'run_date = {LATEST_RUN}')}
+SELECT suite, rule_id, "check", column_name, row_count, considered, unexpected, mostly, success, note FROM suite
+"""
+
+QUALITY_GATE_SQL = f"""
+WITH {suite_counts_sql('catalog')}
+SELECT run_date, max(row_count)::BIGINT AS row_count, count(*) FILTER (WHERE NOT success)::INTEGER AS failed_rules,
+  max(row_count) > 0 AND count(*) FILTER (WHERE NOT success) = 0 AS passed
+FROM suite GROUP BY run_date
+"""
+
+LENIENT_SUITE_VERDICTS_SQL = f"""
+WITH {suite_counts_sql('catalog_lenient')}
+SELECT run_date, rule_id, considered, unexpected,
+  CASE WHEN considered > 0 THEN (considered - unexpected) / considered END AS pass_share, mostly, success
+FROM suite
+"""
+
+VALIDATION_HISTORY_SQL = f"""
+WITH {suite_counts_sql('catalog')}
+SELECT suite, rule_id, "check", column_name, row_count, considered, unexpected, mostly, success, note, run_date,
+  strftime(CAST(run_date AS TIMESTAMP), '%Y%m%d-%H%M%S') || '{catalog.RUN_NAME_SUFFIX}' AS run_name,
+  CAST(run_date AS TIMESTAMP) AS run_ts
+FROM suite
+"""
+
+QUARANTINE_INVALID_SNAPSHOTS_SQL = f"""
+WITH {suite_cells_sql('catalog', f'run_date = {LATEST_RUN}')}
+SELECT appid, fetched_at, list_sort(list(rule_id) FILTER (WHERE unexpected)) AS failed_rules
+FROM flags GROUP BY rid, appid, fetched_at HAVING count(*) FILTER (WHERE unexpected) > 0
+"""
+
+SHARED_TABLE_CHECKS_SQL = """
+SELECT 'lineitem' AS table_name, 'not_null' AS "check", 'l_orderkey' AS column_name, count(*)::BIGINT AS row_count,
+  count(*)::BIGINT AS considered, count(*) FILTER (WHERE l_orderkey IS NULL)::BIGINT AS unexpected,
+  count(*) FILTER (WHERE l_orderkey IS NULL) = 0 AS success FROM lineitem
+UNION ALL
+SELECT 'lineitem', 'between', 'l_discount', count(*), count(l_discount),
+  count(*) FILTER (WHERE l_discount IS NOT NULL AND NOT (l_discount BETWEEN 0 AND 0.1)),
+  count(*) FILTER (WHERE l_discount IS NOT NULL AND NOT (l_discount BETWEEN 0 AND 0.1)) = 0 FROM lineitem
+UNION ALL
+SELECT 'lineitem', 'in_set', 'l_returnflag', count(*), count(l_returnflag),
+  count(*) FILTER (WHERE l_returnflag IS NOT NULL AND l_returnflag NOT IN ('A', 'N', 'R')),
+  count(*) FILTER (WHERE l_returnflag IS NOT NULL AND l_returnflag NOT IN ('A', 'N', 'R')) = 0 FROM lineitem
+UNION ALL
+SELECT 'events', 'not_null', 'user_id', count(*), count(*), count(*) FILTER (WHERE user_id IS NULL),
+  count(*) FILTER (WHERE user_id IS NULL) = 0 FROM events
+UNION ALL
+SELECT 'events', 'in_set', 'event_type', count(*), count(event_type),
+  count(*) FILTER (WHERE event_type IS NOT NULL AND event_type NOT IN ('click', 'view', 'purchase')),
+  count(*) FILTER (WHERE event_type IS NOT NULL AND event_type NOT IN ('click', 'view', 'purchase')) = 0 FROM events
+"""

@@ -14,6 +14,7 @@ from sluice import catalog
 from sluice.functions.numbers import int_from_text
 from sluice.operators.snapshots import app_window, consecutive_pairs, latest_per_key, null_safe_differs
 from sluice.plans.common import band_index, history, snapshots
+from sluice.plans.sqlparts import BANDS_SQL, DAILY_HISTORY, int_text
 from sluice.sources.tables import latest_runs
 
 
@@ -180,3 +181,81 @@ def catalog_growth_per_run(spark: SparkSession, folder: str) -> DataFrame:
     return per_run.join(gone, "run_date", "left").select(
         "run_date", "apps", "new_apps", F.coalesce("gone_apps", F.lit(0)).cast("bigint").alias("gone_apps")
     )
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------------
+
+LATEST_SNAPSHOT_PER_APP_DAY_SQL = f"WITH {DAILY_HISTORY} SELECT * FROM daily"
+
+LATE_ARRIVALS_SQL = """
+SELECT appid, run_date, fetched_at, (CAST(fetched_at AS DATE) - run_date)::INTEGER AS days_late
+FROM app_snapshots WHERE fetched_at >= run_date + INTERVAL 1 DAY
+"""
+
+APP_HISTORY_SCD2_SQL = f"""
+WITH {DAILY_HISTORY},
+f AS (
+  SELECT appid, run_date, owners, price, discount, ccu,
+    lag(run_date) OVER w IS NULL
+    OR owners IS DISTINCT FROM lag(owners) OVER w OR price IS DISTINCT FROM lag(price) OVER w
+    OR discount IS DISTINCT FROM lag(discount) OVER w OR ccu IS DISTINCT FROM lag(ccu) OVER w AS opens
+  FROM daily WINDOW w AS (PARTITION BY appid ORDER BY run_date)),
+s AS (SELECT * FROM f WHERE opens)
+SELECT appid, (row_number() OVER w)::INTEGER AS version, run_date AS valid_from, lead(run_date) OVER w AS valid_to,
+  lead(run_date) OVER w IS NULL AS is_current, owners, price, discount, ccu
+FROM s WINDOW w AS (PARTITION BY appid ORDER BY run_date)
+"""
+
+CCU_DAY_OVER_DAY_SQL = f"""
+WITH {DAILY_HISTORY},
+p AS (SELECT appid, run_date, lag(run_date) OVER w AS prev_run_date, ccu, lag(ccu) OVER w AS prev_ccu
+      FROM daily WINDOW w AS (PARTITION BY appid ORDER BY run_date))
+SELECT appid, run_date, prev_run_date, ccu, prev_ccu, ccu - prev_ccu AS delta FROM p WHERE prev_run_date IS NOT NULL
+"""
+
+OWNER_BAND_JUMPS_SQL = f"""
+WITH {DAILY_HISTORY},
+p AS (SELECT appid, lag(run_date) OVER w AS from_date, run_date AS to_date, lag(owners) OVER w AS from_owners,
+        owners AS to_owners FROM daily WINDOW w AS (PARTITION BY appid ORDER BY run_date)),
+b AS (SELECT *, list_position({BANDS_SQL}, from_owners) AS fi, list_position({BANDS_SQL}, to_owners) AS ti
+      FROM p WHERE from_date IS NOT NULL)
+SELECT appid, from_date, to_date, from_owners, to_owners, (ti - fi)::INTEGER AS bands_up FROM b
+WHERE fi IS NOT NULL AND ti IS NOT NULL AND ti - fi >= 2
+"""
+
+OWNER_BAND_TRANSITION_MATRIX_SQL = f"""
+WITH {DAILY_HISTORY},
+p AS (SELECT lag(run_date) OVER w AS prev_run, lag(owners) OVER w AS from_owners, owners AS to_owners
+      FROM daily WINDOW w AS (PARTITION BY appid ORDER BY run_date))
+SELECT from_owners, to_owners, count(*)::BIGINT AS pairs FROM p
+WHERE prev_run IS NOT NULL AND from_owners IS NOT NULL AND to_owners IS NOT NULL GROUP BY 1, 2
+"""
+
+PRICE_CHANGE_EVENTS_SQL = f"""
+WITH {DAILY_HISTORY},
+k AS (SELECT appid, run_date, {int_text('price')} AS p FROM daily),
+l AS (SELECT appid, run_date, lag(p) OVER (PARTITION BY appid ORDER BY run_date) AS old_price, p AS new_price
+      FROM k WHERE p IS NOT NULL)
+SELECT * FROM l WHERE old_price IS NOT NULL AND old_price <> new_price
+"""
+
+DISCOUNT_EPISODES_SQL = f"""
+WITH {DAILY_HISTORY},
+d AS (SELECT appid, run_date, {int_text('discount')} AS d FROM daily),
+k AS (SELECT *, run_date - CAST(row_number() OVER (PARTITION BY appid ORDER BY run_date) AS INTEGER) AS island
+      FROM d WHERE d BETWEEN 1 AND 100)
+SELECT appid, min(run_date) AS start_date, max(run_date) AS end_date, count(*)::INTEGER AS days, max(d)::INTEGER AS max_discount
+FROM k GROUP BY appid, island
+"""
+
+CATALOG_GROWTH_PER_RUN_SQL = """
+WITH p AS (SELECT DISTINCT appid, run_date FROM app_snapshots WHERE appid IS NOT NULL),
+runs AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev FROM (SELECT DISTINCT run_date FROM p)),
+firsts AS (SELECT appid, min(run_date) AS first_run FROM p GROUP BY appid)
+SELECT r.run_date,
+  (SELECT count(*) FROM p WHERE p.run_date = r.run_date)::BIGINT AS apps,
+  (SELECT count(*) FROM firsts f WHERE f.first_run = r.run_date)::BIGINT AS new_apps,
+  coalesce((SELECT count(*) FROM p a WHERE a.run_date = r.prev
+            AND NOT EXISTS (SELECT 1 FROM p b WHERE b.appid = a.appid AND b.run_date = r.run_date)), 0)::BIGINT AS gone_apps
+FROM runs r
+"""

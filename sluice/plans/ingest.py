@@ -16,6 +16,7 @@ from sluice.sources.details import (
     fetch_outcomes, latest_valid_per_key, record_columns, status_of, valid_responses, with_parsed_body,
 )
 from sluice.sources.pages import catalog_keys, parse_pages, unnest_pages
+from sluice.plans.sqlparts import LATEST_RUN
 from sluice.sources.tables import read_table, resolve_run
 
 
@@ -234,3 +235,70 @@ def extract_app_keys(spark: SparkSession, folder: str, run_date=None) -> DataFra
     snaps = read_table(spark, folder, "app_snapshots")
     run = resolve_run(snaps, run_date)
     return extract_keys(snaps.where(F.col("run_date") == F.lit(run)), "appid")
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------------
+
+_PAGE_RUN = "(SELECT max(run_date) FROM catalog_pages)"
+_VALID_PAGES = "http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END)"
+_RECORDS = f"""
+recs AS (
+  SELECT p.page_fetch_id, p.run_date, p.page_no, p.fetched_at, e.key AS record_key, e.value AS rec
+  FROM (SELECT * FROM catalog_pages WHERE {_VALID_PAGES}) p, json_each(p.body) e)"""
+
+EXTRACT_APP_KEYS_SQL = f"""
+SELECT appid FROM app_snapshots WHERE run_date = {LATEST_RUN} AND appid IS NOT NULL
+"""
+
+EXCLUDE_BLOCKED_APPS_SQL = f"""
+SELECT * FROM app_snapshots WHERE run_date = {LATEST_RUN}
+  AND (appid IS NULL OR appid NOT IN (SELECT appid FROM blocked_apps WHERE appid IS NOT NULL))
+"""
+
+CATALOG_KEY_LIST_SQL = f"""
+WITH {_RECORDS},
+k AS (SELECT TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) AS appid, page_fetch_id, page_no FROM recs
+      WHERE run_date = {_PAGE_RUN})
+SELECT appid, page_fetch_id, page_no FROM k
+WHERE appid IS NOT NULL AND appid NOT IN (SELECT appid FROM blocked_apps WHERE appid IS NOT NULL)
+"""
+
+PAGE_OVERLAP_REPEATS_SQL = f"""
+WITH {_RECORDS},
+k AS (SELECT TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) AS appid, page_no FROM recs WHERE run_date = {_PAGE_RUN})
+SELECT appid, count(DISTINCT page_no)::INTEGER AS pages, min(page_no) AS first_page, max(page_no) AS last_page
+FROM k WHERE appid IS NOT NULL GROUP BY appid HAVING count(DISTINCT page_no) >= 2
+"""
+
+_VALID_BODY = "(http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END))"
+
+FETCH_STATUS_COUNTS_SQL = f"""
+SELECT 'catalog' AS source, run_date, http_status, count(*)::BIGINT AS requests, count(DISTINCT page_no)::BIGINT AS distinct_keys,
+  count(*) FILTER (WHERE http_status = 200 AND NOT coalesce({_VALID_BODY}, FALSE))::BIGINT AS invalid_bodies
+FROM catalog_pages GROUP BY run_date, http_status
+UNION ALL
+SELECT 'detail', run_date, http_status, count(*)::BIGINT, count(DISTINCT appid)::BIGINT,
+  count(*) FILTER (WHERE http_status = 200 AND NOT coalesce({_VALID_BODY}, FALSE))::BIGINT
+FROM detail_responses GROUP BY run_date, http_status
+"""
+
+RETRY_OUTCOMES_SQL = f"""
+WITH r AS (SELECT *, coalesce({_VALID_BODY}, FALSE) AS ok FROM detail_responses),
+k AS (SELECT run_date, appid, bool_or(ok) AS ok, arg_min(ok, (requested_at, request_id)) AS first_ok
+      FROM r WHERE appid IS NOT NULL GROUP BY run_date, appid),
+kk AS (SELECT run_date, count(*) AS keys_requested, count(*) FILTER (WHERE ok AND first_ok) AS ok_first_try,
+        count(*) FILTER (WHERE ok AND NOT first_ok) AS ok_after_retry, count(*) FILTER (WHERE NOT ok) AS never_ok
+       FROM k GROUP BY run_date),
+rq AS (SELECT run_date, count(*) AS requests FROM r GROUP BY run_date)
+SELECT rq.run_date, coalesce(keys_requested, 0)::BIGINT AS keys_requested, coalesce(ok_first_try, 0)::BIGINT AS ok_first_try,
+  coalesce(ok_after_retry, 0)::BIGINT AS ok_after_retry, coalesce(never_ok, 0)::BIGINT AS never_ok, requests::BIGINT AS requests
+FROM rq LEFT JOIN kk USING (run_date)
+"""
+
+BODY_FIELD_COUNTS_SQL = f"""
+WITH v AS (SELECT run_date, request_id, body FROM detail_responses WHERE {_VALID_BODY}),
+n AS (SELECT run_date, count(*) AS n FROM v GROUP BY run_date),
+f AS (SELECT DISTINCT run_date, request_id, unnest(json_keys(body)) AS field FROM v)
+SELECT f.run_date, field, count(*)::BIGINT AS records, count(*) / any_value(n.n) AS share
+FROM f JOIN n USING (run_date) GROUP BY f.run_date, field
+"""

@@ -11,15 +11,17 @@ Python-literal dump (``None``, ``True``, ``\\x`` and ``\\U`` escapes lose the wh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice import catalog
-from sluice.functions.json import CORRUPT, RELAXED, text_struct_ddl
-from sluice.sources.records import ACCEPTED, REJECTED, normalize_line
+from sluice.functions.json import CORRUPT, RELAXED
+from sluice.sources import records as _records
+from sluice.sources.records import ACCEPTED, REJECTED
+
+# the per-line helper travels with the task, so executors need not have this package installed
+cloudpickle.register_pickle_by_value(_records)
 
 _NORMALIZED = (
     "line_id bigint, file_name string, line string, status string, record string, "
@@ -27,31 +29,11 @@ _NORMALIZED = (
 )
 
 
-def _normalizer(fields, text_or_number):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            results = [normalize_line(x, fields, text_or_number) for x in pdf["line"]]
-            yield pd.DataFrame(
-                {
-                    "line_id": pdf["line_id"],
-                    "file_name": pdf["file_name"],
-                    "line": pdf["line"],
-                    "status": [r[0] for r in results],
-                    "record": [r[1] for r in results],
-                    "fields": [
-                        None if r[2] is None else [{"field": f, "kind": k} for f, k in r[2]] for r in results
-                    ],
-                }
-            )
-
-    return run
-
-
 def normalize_dump(lines: DataFrame, fields=None) -> DataFrame:
     """Each line with ``status`` (accepted/rejected/blank), its strict-JSON ``record`` and field kinds."""
     fields = list(fields or catalog.DETAIL_FIELDS)
     return lines.select("line_id", "file_name", "line").mapInPandas(
-        _normalizer(fields, catalog.TEXT_OR_NUMBER_FIELDS), _NORMALIZED
+        _records.normalizer(fields, catalog.TEXT_OR_NUMBER_FIELDS), _NORMALIZED
     )
 
 

@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import ast
 import json
+from collections.abc import Iterator
 from decimal import Decimal
 
+import pandas as pd
+
 INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 
 BLANK, ACCEPTED, REJECTED = "blank", "accepted", "rejected"
@@ -108,3 +111,25 @@ def normalize_line(line: str, fields: list[tuple[str, str]], text_or_number: fro
         return REJECTED, None, None
     kinds = [(str(k), value_kind(v)) for k, v in obj.items()]
     return ACCEPTED, json.dumps(out, ensure_ascii=True), kinds
+
+
+def normalizer(fields: list[tuple[str, str]], text_or_number: frozenset[str]):
+    """A ``mapInPandas`` function: each line's status, strict-JSON record and field kinds."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            results = [normalize_line(x, fields, text_or_number) for x in pdf["line"]]
+            yield pd.DataFrame(
+                {
+                    "line_id": pdf["line_id"],
+                    "file_name": pdf["file_name"],
+                    "line": pdf["line"],
+                    "status": [r[0] for r in results],
+                    "record": [r[1] for r in results],
+                    "fields": [
+                        None if r[2] is None else [{"field": f, "kind": k} for f, k in r[2]] for r in results
+                    ],
+                }
+            )
+
+    return run
