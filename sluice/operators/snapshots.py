@@ -18,7 +18,21 @@ from pyspark.sql import functions as F
 LATEST_ORDER = ("fetched_at", "ccu", "name")
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: tuple[str, ...] | list[str]) -> DataFrame:
+def snapshot_order(df: DataFrame, keys: list[str]) -> list:
+    """``LATEST_ORDER`` followed by every other column, so the choice is deterministic even between
+    distinct rows that tie on the preferred columns (a map ranks by presence, then size)."""
+    rest: list = []
+    for f in df.schema.fields:
+        if f.name in keys or f.name in LATEST_ORDER:
+            continue
+        if f.dataType.simpleString().startswith("map"):
+            rest += [F.col(f.name).isNotNull().alias(f"{f.name}_present"), F.size(f.name).alias(f"{f.name}_size")]
+        else:
+            rest.append(f.name)
+    return [c for c in LATEST_ORDER if c in df.columns] + rest
+
+
+def latest_per_key(df: DataFrame, keys: list[str], order) -> DataFrame:
     """One row per key: the row with the greatest ``order`` struct. Column order is preserved."""
     cols = [c for c in df.columns if c not in keys]
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
@@ -27,7 +41,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order: tuple[str, ...] | list
 
 def daily_history(snapshots: DataFrame) -> DataFrame:
     """One row per (appid, run_date), the latest fetch; rows without an app id are dropped."""
-    return latest_per_key(snapshots.where(F.col("appid").isNotNull()), ["appid", "run_date"], LATEST_ORDER)
+    keys = ["appid", "run_date"]
+    return latest_per_key(snapshots.where(F.col("appid").isNotNull()), keys, snapshot_order(snapshots, keys))
 
 
 def current_catalog(snapshots: DataFrame, run_date) -> DataFrame:
@@ -36,7 +51,7 @@ def current_catalog(snapshots: DataFrame, run_date) -> DataFrame:
     The run filter reaches the Parquet scan as a pushed filter.
     """
     batch = snapshots.where((F.col("run_date") == F.lit(run_date)) & F.col("appid").isNotNull())
-    return latest_per_key(batch, ["appid"], LATEST_ORDER)
+    return latest_per_key(batch, ["appid"], snapshot_order(batch, ["appid"]))
 
 
 def app_window(order: str = "run_date") -> Window:

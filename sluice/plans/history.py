@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice import catalog
 from sluice.functions.numbers import int_from_text
-from sluice.operators.snapshots import app_window, consecutive_pairs, latest_per_key, null_safe_differs
+from sluice.operators.snapshots import app_window, consecutive_pairs, current_catalog, null_safe_differs
 from sluice.plans.common import band_index, history, snapshots
 from sluice.plans.sqlparts import BANDS_SQL, DAILY_HISTORY, int_text
 from sluice.sources.tables import latest_runs
@@ -133,8 +133,7 @@ def snapshot_diff_between_runs(spark: SparkSession, folder: str, run_a=None, run
     sel = ["appid", *cols]
 
     def side(run, tag):
-        batch = snaps.where((F.col("run_date") == F.lit(run)) & F.col("appid").isNotNull())
-        latest = latest_per_key(batch, ["appid"], ("fetched_at", "ccu", "name")).select(*sel)
+        latest = current_catalog(snaps, run).select(*sel)
         return latest.select("appid", *[F.col(c).alias(f"{tag}_{c}") for c in cols], F.lit(True).alias(f"{tag}_present"))
 
     a, b = side(run_a, "a"), side(run_b, "b")

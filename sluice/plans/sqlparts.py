@@ -41,11 +41,18 @@ BANDS_SQL = "[" + ", ".join(_quote(b) for b in catalog.OWNER_BANDS) + "]"
 
 LATEST_RUN = "(SELECT max(run_date) FROM app_snapshots)"
 
-DAILY_HISTORY = """
+_TIE_BREAK = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ["fetched_at", "ccu", "name", "developer", "publisher", "score_rank", "positive", "negative",
+              "userscore", "owners", "average_forever", "average_2weeks", "median_forever", "median_2weeks", "price",
+              "initialprice", "discount", "languages", "genre"]
+) + ", tags IS NOT NULL DESC, cardinality(tags) DESC NULLS LAST"
+
+DAILY_HISTORY = f"""
 daily AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT s.*, row_number() OVER (
-      PARTITION BY appid, run_date ORDER BY fetched_at DESC, ccu DESC NULLS LAST, name DESC NULLS LAST) AS _rn
+      PARTITION BY appid, run_date ORDER BY {_TIE_BREAK}) AS _rn
     FROM app_snapshots s WHERE appid IS NOT NULL)
   WHERE _rn = 1)"""
 
@@ -53,7 +60,7 @@ CURRENT_CATALOG = f"""
 cur AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT s.*, row_number() OVER (
-      PARTITION BY appid ORDER BY fetched_at DESC, ccu DESC NULLS LAST, name DESC NULLS LAST) AS _rn
+      PARTITION BY appid ORDER BY run_date DESC, {_TIE_BREAK}) AS _rn
     FROM app_snapshots s WHERE appid IS NOT NULL AND run_date = {LATEST_RUN})
   WHERE _rn = 1)"""
 

@@ -10,7 +10,7 @@ from tests.conftest import data_root, duck, duck_rows, spark_rows
 JOBS = reference_jobs()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, name, scale):
     folder = str(data_root() / scale)
