@@ -29,10 +29,21 @@ _NORMALIZED = (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's task slots when the input has fewer splits than slots.
+
+    A large dump arrives as many file splits and is left alone; a small one (a single file) is
+    round-robin repartitioned so the Python parse runs on every core instead of in one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def normalize_dump(lines: DataFrame, fields=None) -> DataFrame:
     """Each line with ``status`` (accepted/rejected/blank), its strict-JSON ``record`` and field kinds."""
     fields = list(fields or catalog.DETAIL_FIELDS)
-    return lines.select("line_id", "file_name", "line").mapInPandas(
+    lines = spread(lines.select("line_id", "file_name", "line"))
+    return lines.mapInPandas(
         _records.normalizer(fields, catalog.TEXT_OR_NUMBER_FIELDS), _NORMALIZED
     )
 

@@ -19,3 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, dict]:
+    """(path, options) for streaming a table: its own folder when it has one, else the parent
+    folder filtered to the table's file name (new files of that name are picked up as they land)."""
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_dir(spark, table):
+        return table, {}
+    return folder, {"pathGlobFilter": f"{name}.parquet"}
