@@ -14,23 +14,25 @@ from sluice.sources.landing import read_landing
 from sluice.sources.tables import read_table, resolve_run
 
 
-def lossless_dump_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Every non-blank dump line as one accepted record or one quarantined reject.
-
-    The normalised lines are written once (records and quarantine are two partitions of one write),
-    so the Python parse runs once per line whichever output is read.
-    """
+def _ingest_dump(spark: SparkSession, folder: str, out: str | None) -> str:
+    """Normalise every dump line once and store it (records and quarantine are partitions of one write)."""
     target = out or work_path(spark, folder, "lossless_dump_ingest")
     norm = normalize_dump(read_table(spark, folder, "dump_lines"))
     norm.where(F.col("status") != "blank").write.mode("overwrite").partitionBy("status").parquet(target)
-    stored = spark.read.parquet(target)
-    return records_of(stored)
+    return target
+
+
+def lossless_dump_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every non-blank dump line as one accepted record or one quarantined reject; returns the records.
+
+    The Python parse runs once per line; records and quarantine are read back from the stored output.
+    """
+    return records_of(spark.read.parquet(_ingest_dump(spark, folder, out)))
 
 
 def dump_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The quarantine of ``lossless_dump_ingest``: rejected lines with their id and file."""
-    target = out or work_path(spark, folder, "lossless_dump_ingest")
-    return rejects_of(spark.read.parquet(target))
+    """The quarantine of the lossless ingest: rejected lines with their id and file."""
+    return rejects_of(spark.read.parquet(_ingest_dump(spark, folder, out)))
 
 
 def dump_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
