@@ -15,10 +15,19 @@ def snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "app_snapshots")
 
 
-def catalog_of_run(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
-    """The current catalog of run ``run_date`` (default: the latest run)."""
+def catalog_of_run(spark: SparkSession, folder: str, run_date=None, columns: list[str] | None = None) -> DataFrame:
+    """The current catalog of run ``run_date`` (default: the latest run).
+
+    ``columns`` names the columns a job needs; only those (plus the key and the columns that pick
+    the latest fetch) are read from Parquet and carried through the dedup. Between fetches that
+    tie on fetch time, players and name, the remaining listed columns decide.
+    """
     snaps = snapshots(spark, folder)
-    return current_catalog(snaps, resolve_run(snaps, run_date))
+    run = resolve_run(snaps, run_date)
+    if columns is not None:
+        keep = ["appid", "run_date", "fetched_at", "ccu", "name", *columns]
+        snaps = snaps.select(*[c for c in snaps.columns if c in keep])
+    return current_catalog(snaps, run)
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from sluice.functions.numbers import int_from_text
 from sluice.plans.common import band_index, catalog_of_run
 
 TAG_FEATURES = 64
+OWNER_INPUTS = ["owners", "positive", "negative", "average_forever", "median_forever", "price", "discount", "tags"]
 NUMERIC = ["l_positive", "l_negative", "l_ccu", "l_avg", "l_median", "price_c", "discount_p", "pos_share", "n_tags", "l_weight"]
 
 
@@ -62,7 +63,7 @@ def _band_label(idx: Column) -> Column:
 
 def owners_band_estimator(spark: SparkSession, folder: str, run_date=None, seed: int = 42) -> DataFrame:
     """Apps of the current catalog with an invalid or missing owners label and their estimated band."""
-    feats = owner_features(catalog_of_run(spark, folder, run_date))
+    feats = owner_features(catalog_of_run(spark, folder, run_date, OWNER_INPUTS))
     model = owner_pipeline(seed).fit(feats.where(F.col("label").isNotNull()))
     scored = model.transform(feats.where(F.col("label").isNull()))
     prob = F.array_max(vector_to_array(F.col("probability")))
@@ -76,7 +77,7 @@ def owners_band_estimator(spark: SparkSession, folder: str, run_date=None, seed:
 
 def evaluate_owner_estimator(spark: SparkSession, folder: str, run_date=None, test_share: float = 0.2, seed: int = 42) -> dict:
     """Held-out accuracy of the estimator on labelled apps, beside the majority-band baseline."""
-    labelled = owner_features(catalog_of_run(spark, folder, run_date)).where(F.col("label").isNotNull())
+    labelled = owner_features(catalog_of_run(spark, folder, run_date, OWNER_INPUTS)).where(F.col("label").isNotNull())
     train, test = labelled.randomSplit([1 - test_share, test_share], seed)
     pred = owner_pipeline(seed).fit(train).transform(test)
     acc = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy").evaluate(pred)

@@ -15,7 +15,7 @@ def _named(c):
 
 def studio_network_components(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
     """Each studio name with its component (smallest connected name) and the component's size."""
-    apps = catalog_of_run(spark, folder, run_date)
+    apps = catalog_of_run(spark, folder, run_date, ["developer", "publisher"])
     dev, pub = F.col("developer"), F.col("publisher")
     edges = apps.where(_named(dev) & _named(pub)).select(dev.alias("src"), pub.alias("dst")).distinct()
     nodes = apps.select(F.explode(F.array(dev, pub)).alias("node")).where(_named(F.col("node"))).distinct()

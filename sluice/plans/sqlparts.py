@@ -41,6 +41,12 @@ BANDS_SQL = "[" + ", ".join(_quote(b) for b in catalog.OWNER_BANDS) + "]"
 
 LATEST_RUN = "(SELECT max(run_date) FROM app_snapshots)"
 
+SNAPSHOT_COLUMNS = [
+    "appid", "run_date", "fetched_at", "name", "developer", "publisher", "score_rank", "positive", "negative",
+    "userscore", "owners", "average_forever", "average_2weeks", "median_forever", "median_2weeks", "price",
+    "initialprice", "discount", "ccu", "languages", "genre",
+]
+
 _TIE_BREAK = ", ".join(
     f"{c} DESC NULLS LAST"
     for c in ["fetched_at", "ccu", "name", "developer", "publisher", "score_rank", "positive", "negative",
@@ -56,11 +62,17 @@ daily AS (
     FROM app_snapshots s WHERE appid IS NOT NULL)
   WHERE _rn = 1)"""
 
-CURRENT_CATALOG = f"""
+def current_catalog_cte(columns: list[str]) -> str:
+    """``cur``: the current catalog of the latest run, ties beyond fetch time, players and name
+    decided by the listed columns in table order (what a job reading only those columns does)."""
+    rest = [c for c in SNAPSHOT_COLUMNS if c in columns and c not in ("appid", "run_date", "fetched_at", "ccu", "name")]
+    order = ["fetched_at DESC", "ccu DESC NULLS LAST", "name DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in rest]
+    if "tags" in columns:
+        order += ["tags IS NOT NULL DESC", "cardinality(tags) DESC NULLS LAST"]
+    return f"""
 cur AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT s.*, row_number() OVER (
-      PARTITION BY appid ORDER BY run_date DESC, {_TIE_BREAK}) AS _rn
+    SELECT s.*, row_number() OVER (PARTITION BY appid ORDER BY {", ".join(order)}) AS _rn
     FROM app_snapshots s WHERE appid IS NOT NULL AND run_date = {LATEST_RUN})
   WHERE _rn = 1)"""
 
@@ -77,11 +89,6 @@ def decimal_text(col: str) -> str:
     )
 
 
-SNAPSHOT_COLUMNS = [
-    "appid", "run_date", "fetched_at", "name", "developer", "publisher", "score_rank", "positive", "negative",
-    "userscore", "owners", "average_forever", "average_2weeks", "median_forever", "median_2weeks", "price",
-    "initialprice", "discount", "ccu", "languages", "genre",
-]
 
 
 def column_value_sql(row: str = "b", rule: str = "r") -> str:
