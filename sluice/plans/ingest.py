@@ -240,6 +240,7 @@ def extract_app_keys(spark: SparkSession, folder: str, run_date=None) -> DataFra
 # ---- reference SQL (DuckDB) --------------------------------------------------------------------
 
 _PAGE_RUN = "(SELECT max(run_date) FROM catalog_pages)"
+_VALID_BODY = "(http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END))"
 _VALID_PAGES = "http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END)"
 _RECORDS = f"""
 recs AS (
@@ -270,7 +271,6 @@ SELECT appid, count(DISTINCT page_no)::INTEGER AS pages, min(page_no) AS first_p
 FROM k WHERE appid IS NOT NULL GROUP BY appid HAVING count(DISTINCT page_no) >= 2
 """
 
-_VALID_BODY = "(http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END))"
 
 FETCH_STATUS_COUNTS_SQL = f"""
 SELECT 'catalog' AS source, run_date, http_status, count(*)::BIGINT AS requests, count(DISTINCT page_no)::BIGINT AS distinct_keys,
@@ -302,3 +302,72 @@ f AS (SELECT DISTINCT run_date, request_id, unnest(json_keys(body)) AS field FRO
 SELECT f.run_date, field, count(*)::BIGINT AS records, count(*) / any_value(n.n) AS share
 FROM f JOIN n USING (run_date) GROUP BY f.run_date, field
 """
+
+_TEXT = ("name", "developer", "publisher", "owners", "score_rank", "price", "initialprice", "discount", "languages", "genre")
+
+
+def _field_sql(src: str, name: str, dtype: str) -> str:
+    """A record field out of a JSON object in DuckDB: text as text, numbers cast, absent or null as null."""
+    path = f"'$.\"{name}\"'"
+    if dtype == "string":
+        return f"json_extract_string({src}, {path})"
+    return f"TRY_CAST(json_extract({src}, {path}) AS BIGINT)"
+
+
+_DETAIL_TYPES = dict(catalog.DETAIL_FIELDS)
+_CATALOG_KEYS = f"""
+ck AS (SELECT DISTINCT TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) AS appid FROM recs
+       WHERE run_date = {_PAGE_RUN} AND TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) IS NOT NULL
+         AND TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) NOT IN (SELECT appid FROM blocked_apps WHERE appid IS NOT NULL))"""
+_RUN_RESPONSES = f"""
+rr AS (SELECT *, coalesce({_VALID_BODY}, FALSE) AS ok FROM detail_responses WHERE run_date = {_PAGE_RUN} AND appid IS NOT NULL)"""
+
+CATALOG_PAGE_RECORDS_SQL = f"""
+WITH {_RECORDS}
+SELECT page_fetch_id, record_key, run_date, page_no,
+  {", ".join(_field_sql("rec", n, dict(catalog.CATALOG_FIELDS)[n]) + " AS " + n
+             for n in ("appid", "name", "developer", "publisher", "owners", "positive", "negative", "price", "discount", "ccu"))}
+FROM recs
+"""
+
+DETAIL_KEY_LOOKUP_SQL = f"""
+WITH {_RECORDS}, {_CATALOG_KEYS}, {_RUN_RESPONSES},
+latest AS (SELECT appid, arg_max(request_id, (requested_at, request_id)) AS request_id FROM rr WHERE ok GROUP BY appid)
+SELECT ck.appid, r.request_id, r.requested_at,
+  {", ".join(_field_sql("r.body", n, _DETAIL_TYPES[n]) + " AS " + n for n in ("name", "owners", "discount", "ccu", "languages"))}
+FROM ck JOIN latest USING (appid) JOIN detail_responses r ON r.request_id = latest.request_id
+"""
+
+_OUTCOMES = """
+oc AS (SELECT appid, count(*) AS attempts, bool_or(ok) AS any_ok, bool_or(http_status = 200) AS any_200,
+              arg_max(body, (ok, requested_at, request_id)) FILTER (WHERE ok) AS latest_body FROM rr GROUP BY appid)"""
+
+_STATUS = """CASE WHEN coalesce(any_ok, FALSE) THEN 'ok' WHEN coalesce(any_200, FALSE) THEN 'bad_body'
+       WHEN coalesce(attempts, 0) > 0 THEN 'failed' ELSE 'missing' END"""
+
+DETAIL_FETCH_LANDING_SQL = f"""
+WITH {_RECORDS}, {_CATALOG_KEYS}, {_RUN_RESPONSES}, {_OUTCOMES}
+SELECT ck.appid, {_STATUS} AS status, coalesce(attempts, 0)::BIGINT AS attempts,
+  CASE WHEN coalesce(any_ok, FALSE) THEN latest_body END AS body
+FROM ck LEFT JOIN oc USING (appid)
+"""
+
+CATALOG_DETAIL_RECONCILIATION_SQL = f"""
+WITH {_RECORDS}, {_CATALOG_KEYS}, {_RUN_RESPONSES}, {_OUTCOMES}
+SELECT coalesce(ck.appid, oc.appid) AS appid, ck.appid IS NOT NULL AS in_catalog, {_STATUS} AS detail_status
+FROM ck FULL OUTER JOIN oc ON ck.appid = oc.appid
+"""
+
+UNION_RECORD_BATCHES_SQL = f"""
+WITH {_RECORDS}
+SELECT 'catalog' AS source, run_date, {_field_sql("rec", "appid", "bigint")} AS appid, {_field_sql("rec", "name", "string")} AS name,
+  {_field_sql("rec", "owners", "string")} AS owners, {_field_sql("rec", "ccu", "bigint")} AS ccu,
+  NULL::VARCHAR AS languages, NULL::INTEGER AS tag_count
+FROM recs WHERE run_date = {_PAGE_RUN}
+UNION ALL
+SELECT 'detail', run_date, {_field_sql("body", "appid", "bigint")}, {_field_sql("body", "name", "string")},
+  {_field_sql("body", "owners", "string")}, {_field_sql("body", "ccu", "bigint")}, {_field_sql("body", "languages", "string")},
+  CASE WHEN json_type(body, '$.tags') = 'OBJECT' THEN len(json_keys(body, '$.tags'))
+       WHEN json_type(body, '$.tags') IS NULL OR json_type(body, '$.tags') = 'NULL' THEN NULL ELSE 0 END::INTEGER
+FROM detail_responses WHERE run_date = {_PAGE_RUN} AND {_VALID_BODY}
+"""

@@ -11,6 +11,7 @@ number recorded. Because every action re-runs the requests, the result should be
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -21,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # the requester travels with the task, so executors need not have this package installed
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSES = "key string, url string, attempt int, requested_at timestamp_ntz, http_status int, body string, error string"
 
