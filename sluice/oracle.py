@@ -6,9 +6,9 @@ same tables and compare the rows.
 
 from __future__ import annotations
 
-from sluice.plans import checks, history, ingest, reports, sketches, tagging
+from sluice.plans import checks, history, ingest, merges, refresh, reports, sketches, tagging
 
-_MODULES = (reports, history, checks, tagging, sketches, ingest)
+_MODULES = (reports, history, checks, tagging, sketches, ingest, merges, refresh)
 
 
 def reference_jobs() -> dict[str, tuple]:

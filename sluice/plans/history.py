@@ -14,7 +14,7 @@ from sluice import catalog
 from sluice.functions.numbers import int_from_text
 from sluice.operators.snapshots import app_window, consecutive_pairs, current_catalog, null_safe_differs
 from sluice.plans.common import band_index, history, snapshots
-from sluice.plans.sqlparts import BANDS_SQL, DAILY_HISTORY, int_text
+from sluice.plans.sqlparts import BANDS_SQL, DAILY_HISTORY, LATEST_RUN, int_text
 from sluice.sources.tables import latest_runs
 
 
@@ -258,3 +258,20 @@ SELECT r.run_date,
             AND NOT EXISTS (SELECT 1 FROM p b WHERE b.appid = a.appid AND b.run_date = r.run_date)), 0)::BIGINT AS gone_apps
 FROM runs r
 """
+
+_RUN_A = "(SELECT max(run_date) FROM app_snapshots WHERE run_date < (SELECT max(run_date) FROM app_snapshots))"
+
+SNAPSHOT_DIFF_BETWEEN_RUNS_SQL = f"""
+WITH {DAILY_HISTORY},
+a AS (SELECT * FROM daily WHERE run_date = {_RUN_A}),
+b AS (SELECT * FROM daily WHERE run_date = {LATEST_RUN}),
+j AS (SELECT coalesce(a.appid, b.appid) AS appid, a.appid IS NOT NULL AS in_a, b.appid IS NOT NULL AS in_b,
+  list_filter([{", ".join(
+      f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" if c != "tags" else
+      "CASE WHEN list_sort(map_entries(a.tags)) IS DISTINCT FROM list_sort(map_entries(b.tags)) THEN 'tags' END"
+      for c in sorted(catalog.DIFF_COLUMNS))}], lambda x: x IS NOT NULL) AS d
+  FROM a FULL OUTER JOIN b ON a.appid = b.appid)
+SELECT appid, CASE WHEN NOT in_a THEN 'added' WHEN NOT in_b THEN 'removed' ELSE 'changed' END AS change,
+  CASE WHEN in_a AND in_b THEN d ELSE []::VARCHAR[] END AS changed_fields
+FROM j WHERE NOT (in_a AND in_b) OR len(d) > 0
+"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from sluice import catalog
 from sluice.operators.snapshots import latest_per_key, null_safe_differs
 from sluice.plans.common import history, language_codes
-from sluice.plans.history import scd2_from_starts
+from sluice.plans.history import APP_HISTORY_SCD2_SQL, scd2_from_starts
+from sluice.plans.sqlparts import DAILY_HISTORY, recode_sql
 from sluice.session import work_path
 from sluice.sources.fs import exists
 
@@ -118,3 +119,14 @@ def serving_table_upsert(spark: SparkSession, folder: str, root: str | None = No
     for run in _runs(hist):
         store.merge(hist.where(F.col("run_date") == F.lit(run)), run)
     return store.read().select(*SERVING_UPSERT_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------------
+
+SCD2_DAILY_MERGE_SQL = APP_HISTORY_SCD2_SQL
+
+SERVING_TABLE_UPSERT_SQL = f"""
+WITH {DAILY_HISTORY},
+l AS (SELECT * FROM daily QUALIFY row_number() OVER (PARTITION BY appid ORDER BY run_date DESC) = 1)
+SELECT appid, run_date AS last_run_date, name, owners, price, discount, ccu, {recode_sql()} AS languagesAbbs FROM l
+"""

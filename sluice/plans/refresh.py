@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from sluice import catalog
 from sluice.operators.quality import GateFailed, gate, load_suite, validate
 from sluice.plans.common import language_codes
-from sluice.plans.ingest import distinct_catalog_keys
+from sluice.plans.ingest import _CATALOG_KEYS, _RECORDS, _RUN_RESPONSES, distinct_catalog_keys
+from sluice.plans.sqlparts import recode_sql
 from sluice.session import work_path
 from sluice.sources.details import latest_valid_per_key, record_columns
 from sluice.sources.fs import committed
@@ -212,3 +213,22 @@ def serving_validation_checkpoint(spark: SparkSession, folder: str, run_date=Non
     if fail and stored.where(~F.col("success")).limit(1).count() > 0:
         raise GateFailed(f"checkpoint for run {run} failed")
     return stored
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------------
+
+_FIELDS_SQL = ", ".join(
+    (f"json_extract_string(r.body, '$.\"{n}\"')" if t == "string" else f"TRY_CAST(json_extract(r.body, '$.\"{n}\"') AS BIGINT)")
+    + f" AS {n}"
+    for n, t in catalog.DETAIL_FIELDS[1:]
+    if n not in ("tags",)
+)
+
+DAILY_CATALOG_REFRESH_SQL = f"""
+WITH {_RECORDS}, {_CATALOG_KEYS}, {_RUN_RESPONSES},
+latest AS (SELECT appid, arg_max(request_id, (requested_at, request_id)) AS request_id FROM rr WHERE ok GROUP BY appid),
+rows AS (SELECT ck.appid, {_FIELDS_SQL} FROM ck JOIN latest USING (appid) JOIN detail_responses r ON r.request_id = latest.request_id)
+SELECT {", ".join(c if c != "languagesAbbs" else recode_sql() + " AS languagesAbbs" for c in catalog.CURATED_COLUMNS)} FROM rows
+"""
+
+REFRESH_RESTART_AFTER_STOP_SQL = DAILY_CATALOG_REFRESH_SQL
