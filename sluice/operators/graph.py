@@ -39,6 +39,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return linked.unionByName(own).distinct()
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """True when two edge sets are equal: one full outer join counting edges present on one side only."""
+    x = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["u", "v"], "full_outer")
+    return x.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``node``, ``component`` (the smallest node of its component). ``edges`` has ``src``, ``dst``.
 
@@ -49,8 +55,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         before = e
         e = _large_star(e)
         e = _undirected(_small_star(_undirected(e))).checkpoint()
-        # converged when no edge joins two nodes that are both non-minimal
-        if e.join(before, ["u", "v"], "left_anti").limit(1).count() == 0 and before.join(e, ["u", "v"], "left_anti").limit(1).count() == 0:
+        if _same_edges(before, e):
             break
     labels = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component")).select(
         F.col("u").alias("node"), "component"
