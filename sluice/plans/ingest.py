@@ -15,8 +15,10 @@ from sluice.operators.keys import exclude_keys, extract_keys, union_batches
 from sluice.sources.details import (
     fetch_outcomes, latest_valid_per_key, record_columns, status_of, valid_responses, with_parsed_body,
 )
-from sluice.sources.pages import catalog_keys, parse_pages, unnest_pages
 from sluice.plans.sqlparts import LATEST_RUN
+from sluice.session import work_path
+from sluice.sources.landing import land_bodies
+from sluice.sources.pages import catalog_keys, page_errors, parse_pages, unnest_pages
 from sluice.sources.tables import read_table, resolve_run
 
 
@@ -43,8 +45,6 @@ def catalog_page_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_page_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The error output of the page unnest: pages that were not fetched or whose body is not an object."""
-    from sluice.sources.pages import page_errors
-
     return page_errors(_pages(spark, folder)).select("page_fetch_id", "http_status", "error")
 
 
@@ -79,7 +79,7 @@ def detail_outcomes(spark: SparkSession, folder: str, run) -> DataFrame:
     responses = _responses(spark, folder).where(F.col("run_date") == F.lit(run))
     outcomes = fetch_outcomes(responses)
     j = keys.join(outcomes, "appid", "left")
-    status = status_of(F.lit(True), F.col("attempts"), F.col("any_valid"), F.col("any_200"))
+    status = status_of("attempts", "any_valid", "any_200")
     return j.select(
         "appid", status.alias("status"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
         F.when(status == "ok", F.col("latest_valid_body")).alias("body"),
@@ -91,9 +91,6 @@ def detail_fetch_landing(spark: SparkSession, folder: str, run_date=None, landin
 
     The landing folder of the run is replaced as a whole; each line is the strict JSON body.
     """
-    from sluice.session import work_path
-    from sluice.sources.landing import land_bodies
-
     run = resolve_run(_pages(spark, folder), run_date)
     out = detail_outcomes(spark, folder, run)
     target = landing or work_path(spark, folder, "landing", f"run_date={run}")
@@ -108,7 +105,7 @@ def catalog_detail_reconciliation(spark: SparkSession, folder: str, run_date=Non
     responses = _responses(spark, folder).where(F.col("run_date") == F.lit(run))
     outcomes = fetch_outcomes(responses)
     j = keys.join(outcomes, "appid", "full_outer")
-    status = status_of(F.lit(True), F.col("attempts"), F.col("any_valid"), F.col("any_200"))
+    status = status_of("attempts", "any_valid", "any_200")
     return j.select("appid", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), status.alias("detail_status"))
 
 

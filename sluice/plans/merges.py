@@ -8,6 +8,8 @@ no-op and unchanged apps are never rewritten. Closing a version is expressed by
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ from sluice.sources.fs import exists
 
 class Scd2Store:
     """Type-2 history of tracked columns, stored as version openings partitioned by run."""
-
     def __init__(self, spark: SparkSession, root: str, tracked: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -66,8 +67,6 @@ def scd2_daily_merge(spark: SparkSession, folder: str, root: str | None = None)
     The daily history is checkpointed once, so each merge reads its run's rows from a file rather
     than recomputing the deduplication.
     """
-    import uuid
-
     hist = history(spark, folder).select("appid", "run_date", *catalog.TRACKED_COLUMNS).checkpoint()
     store = Scd2Store(spark, root or work_path(spark, folder, "scd2_history", uuid.uuid4().hex))
     for run in _runs(hist):
@@ -86,7 +85,6 @@ class UpsertStore:
     keys are inserted, present keys updated and absent keys keep their last row. Earlier
     partitions are never rewritten.
     """
-
     def __init__(self, spark: SparkSession, root: str, value_columns: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -109,8 +107,6 @@ class UpsertStore:
 
 def serving_table_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge each run of the daily history into a keyed serving table, in run order."""
-    import uuid
-
     hist = history(spark, folder).select(
         "appid", "run_date", "name", "owners", "price", "discount", "ccu", language_codes("languages").alias("languagesAbbs")
     ).checkpoint()

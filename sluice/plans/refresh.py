@@ -17,6 +17,7 @@ the serving table is replaced whole or not at all. The gate runs *before* the pu
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from sluice.sources.details import latest_valid_per_key, record_columns
 from sluice.sources.fs import committed
 from sluice.sources.landing import read_landing
 from sluice.sources.results import ResultHistory, run_name_of
-from sluice.sources.serving import SnapshotTable
+from sluice.sources.serving import SnapshotTable, WidthViolation
 from sluice.sources.tables import read_table, resolve_run
 
 STEPS = ("keys", "landing", "curated", "validate", "publish")
@@ -66,7 +67,6 @@ class RefreshPaths:
 
 class DailyRefresh:
     """A re-runnable daily refresh of one run date."""
-
     def __init__(self, spark: SparkSession, folder: str, run_date=None, root: str | None = None, suite: str = catalog.GATE_SUITE):
         self.spark = spark
         self.folder = folder
@@ -146,9 +146,10 @@ def daily_catalog_refresh(spark: SparkSession, folder: str, run_date=None, root:
 
     The rows are published to the serving table only when suite ``catalog`` passes on them and
     they are not empty; otherwise the run fails with ``GateFailed`` (recorded, table kept) and the
-    snapshot is still returned for inspection.
+    snapshot is still returned for inspection. Without ``root`` the run gets a fresh folder; pass
+    the same ``root`` to resume or repeat a run.
     """
-    job = DailyRefresh(spark, folder, run_date, root)
+    job = DailyRefresh(spark, folder, run_date, root or work_path(spark, folder, "daily_refresh", uuid.uuid4().hex))
     try:
         job.run_all()
     except GateFailed:
@@ -161,7 +162,7 @@ def refresh_restart_after_stop(spark: SparkSession, folder: str, run_date=None,
 
     Each restart resumes from the committed outputs of the earlier attempts.
     """
-    base = root or work_path(spark, folder, "refresh_restart")
+    base = root or work_path(spark, folder, "refresh_restart", uuid.uuid4().hex)
     job = DailyRefresh(spark, folder, run_date, base)
     for step in STEPS:
         try:
@@ -180,12 +181,9 @@ def serving_table_replace(spark: SparkSession, folder: str, run_date=None, root:
 
     Returns the table's rows after the load (none when the load was refused).
     """
-    import uuid
-
     run = resolve_run(read_table(spark, folder, "catalog_pages"), run_date)
     rows = curate(chosen_details(spark, folder, run))
     table = SnapshotTable(spark, root or work_path(spark, folder, "serving_table_replace", uuid.uuid4().hex), catalog.CURATED_COLUMNS)
-    from sluice.sources.serving import WidthViolation
 
     try:
         table.replace(rows, f"run_date={run}", max_width=catalog.SERVING_WIDTH)

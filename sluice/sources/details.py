@@ -19,14 +19,10 @@ def with_parsed_body(responses: DataFrame) -> DataFrame:
     )
 
 
-def record_columns(parsed: Column | str = "parsed", fields=None, prefix_appid: str | None = None) -> list[Column]:
+def record_columns(parsed: Column | str = "parsed", fields=None) -> list[Column]:
     """Typed record columns out of a parsed body, by field name."""
     p = F.col(parsed) if isinstance(parsed, str) else parsed
-    out = []
-    for name, dtype in fields or catalog.DETAIL_FIELDS:
-        alias = prefix_appid if (name == "appid" and prefix_appid) else name
-        out.append(typed_field(p, name, dtype).alias(alias))
-    return out
+    return [typed_field(p, name, dtype).alias(name) for name, dtype in fields or catalog.DETAIL_FIELDS]
 
 
 def valid_responses(responses: DataFrame) -> DataFrame:
@@ -62,8 +58,9 @@ def fetch_outcomes(responses: DataFrame, key: str = "appid") -> DataFrame:
     )
 
 
-def status_of(has_key: Column, attempts: Column, any_valid: Column, any_200: Column) -> Column:
+def status_of(attempts: Column | str, any_valid: Column | str, any_200: Column | str) -> Column:
     """'ok', 'bad_body', 'failed' or 'missing' for a key's requests."""
+    attempts, any_valid, any_200 = (F.col(c) if isinstance(c, str) else c for c in (attempts, any_valid, any_200))
     return (
         F.when(F.coalesce(any_valid, F.lit(False)), F.lit("ok"))
         .when(F.coalesce(any_200, F.lit(False)), F.lit("bad_body"))

@@ -9,10 +9,14 @@ repeated in the final outputs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.session import work_path
 from sluice.sources.dump import normalize_dump, records_of, rejects_of
+from sluice.sources.fs import stream_source
 
 DUMP_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
 
@@ -78,10 +82,7 @@ class DumpStream:
 
 def streaming_dump_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the dump table's files through the lossless reader; return the accepted records."""
-    import uuid
 
-    from sluice.session import work_path
-    from sluice.sources.fs import stream_source
 
     stream = DumpStream(spark, stream_source(spark, folder, "dump_lines"), out or work_path(spark, folder, "dump_stream", uuid.uuid4().hex))
     stream.run()

@@ -14,11 +14,15 @@ number of runs, not by the rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice import catalog
 from sluice.operators.quality import load_suite, validate
+from sluice.session import work_path
+from sluice.sources.fs import stream_source
 from sluice.sources.tables import read_table
 
 SNAPSHOT_SCHEMA = (
@@ -85,10 +89,7 @@ class GatedPublish:
 
 def streaming_gated_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the snapshot table through the gate; one row per run and rule with ``published``."""
-    import uuid
 
-    from sluice.session import work_path
-    from sluice.sources.fs import stream_source
 
     job = GatedPublish(
         spark, stream_source(spark, folder, "app_snapshots"), read_table(spark, folder, "check_rules"),
