@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import catalog
-from sluice.functions.lists import distinct_nonempty, recode_list, split_list
+from sluice.functions.lists import distinct_nonempty, recode_list
 from sluice.operators.snapshots import current_catalog, daily_history
 from sluice.sources.tables import read_table, resolve_run
 
@@ -60,8 +60,3 @@ def band_index(owners: Column | str = "owners") -> Column:
     idx = F.array_position(F.array(*[F.lit(b) for b in catalog.OWNER_BANDS]), c)
     return F.when(idx > 0, (idx - 1).cast("int"))
 
-
-__all__ = [
-    "snapshots", "catalog_of_run", "history", "language_codes", "distinct_codes", "genre_items", "band_index",
-    "split_list",
-]
