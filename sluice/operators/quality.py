@@ -154,4 +154,27 @@ def gate(results: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 class GateFailed(RuntimeError):
-    """Raised when a snapshot fails its suite or is empty; nothing is published."""
+    """Raised when a snapshot fails its suite or is empty; nothing is published.
+
+    ``results`` holds the suite result (one row per check) and ``verdict`` the gate row.
+    """
+
+    def __init__(self, message: str, results: DataFrame | None = None, verdict=None):
+        super().__init__(message)
+        self.results = results
+        self.verdict = verdict
+
+
+def publish_if_passed(results: DataFrame, publish) -> tuple[DataFrame, bool]:
+    """Run ``publish()`` only when the gate passes; return the suite result with the verdict.
+
+    A failed or empty batch raises ``GateFailed`` carrying the result, and nothing is published.
+    """
+    verdict = gate(results).first()
+    if not verdict["passed"]:
+        raise GateFailed(
+            f"{verdict['failed_rules']} failed rules over {verdict['row_count']} rows; nothing published",
+            results, verdict,
+        )
+    publish()
+    return results, True

@@ -169,16 +169,22 @@ def catalog_growth_per_run(spark: SparkSession, folder: str) -> DataFrame:
         F.lag("run_date").over(w).isNull().alias("is_new"),
         F.lead("run_date").over(w).alias("app_next"),
     ).join(F.broadcast(runs), "run_date")
-    per_run = flagged.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("apps"), F.count_if("is_new").alias("new_apps")
+    # each presence counts toward its own run; a presence not followed at the next run counts as
+    # gone at that next run: one aggregate over both kinds of event
+    gone = F.col("next_run").isNotNull() & (F.col("app_next").isNull() | (F.col("app_next") != F.col("next_run")))
+    events = F.array(
+        F.struct(F.col("run_date").alias("d"), F.lit(1).alias("a"), F.col("is_new").cast("int").alias("n"), F.lit(0).alias("g")),
+        F.when(gone, F.struct(F.col("next_run").alias("d"), F.lit(0).alias("a"), F.lit(0).alias("n"), F.lit(1).alias("g"))),
     )
-    gone = (
-        flagged.where(F.col("next_run").isNotNull() & (F.col("app_next").isNull() | (F.col("app_next") != F.col("next_run"))))
-        .groupBy(F.col("next_run").alias("run_date"))
-        .agg(F.count(F.lit(1)).alias("gone_apps"))
-    )
-    return per_run.join(gone, "run_date", "left").select(
-        "run_date", "apps", "new_apps", F.coalesce("gone_apps", F.lit(0)).cast("bigint").alias("gone_apps")
+    return (
+        flagged.select(F.explode(events).alias("e"))
+        .where(F.col("e").isNotNull())
+        .groupBy(F.col("e.d").alias("run_date"))
+        .agg(
+            F.sum("e.a").cast("bigint").alias("apps"),
+            F.sum("e.n").cast("bigint").alias("new_apps"),
+            F.sum("e.g").cast("bigint").alias("gone_apps"),
+        )
     )
 
 

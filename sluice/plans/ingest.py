@@ -34,9 +34,17 @@ def _blocked(spark, folder):
     return read_table(spark, folder, "blocked_apps")
 
 
-def catalog_page_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid catalog page body as one row per listed record (all runs, repeats kept)."""
-    recs = unnest_pages(_pages(spark, folder))
+def catalog_page_records(spark: SparkSession, folder: str, errors: str | None = None) -> DataFrame:
+    """Every valid catalog page body as one row per listed record (all runs, repeats kept).
+
+    Pages that yield nothing (failed fetches, bodies that are not a JSON object) are written to an
+    error output (``page_fetch_id``, ``http_status``, ``error``) instead of vanishing.
+    """
+    pages = _pages(spark, folder)
+    page_errors(pages).select("page_fetch_id", "http_status", "error").write.mode("overwrite").parquet(
+        errors or work_path(spark, folder, "catalog_page_errors")
+    )
+    recs = unnest_pages(pages)
     return recs.select(
         "page_fetch_id", "record_key", "run_date", "page_no", "appid", "name", "developer", "publisher", "owners",
         "positive", "negative", "price", "discount", "ccu",

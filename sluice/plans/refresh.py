@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import catalog
-from sluice.operators.quality import GateFailed, gate, load_suite, validate
+from sluice.operators.quality import GateFailed, load_suite, publish_if_passed, validate
 from sluice.plans.common import language_codes
 from sluice.plans.ingest import _CATALOG_KEYS, _RECORDS, _RUN_RESPONSES, distinct_catalog_keys
 from sluice.plans.sqlparts import recode_sql
@@ -113,12 +113,9 @@ class DailyRefresh:
         return history.read().where(F.col("run_date") == F.lit(self.run))
 
     def step_publish(self, results: DataFrame) -> None:
-        verdict = gate(results).first()
-        if not verdict["passed"]:
-            raise GateFailed(
-                f"run {self.run}: {verdict['failed_rules']} failed rules, {verdict['row_count']} rows; serving table kept"
-            )
-        self.serving.replace(self.curated(), f"run_date={self.run}", max_width=catalog.SERVING_WIDTH)
+        publish_if_passed(
+            results, lambda: self.serving.replace(self.curated(), f"run_date={self.run}", max_width=catalog.SERVING_WIDTH)
+        )
 
     # -- driver ----------------------------------------------------------------------------------
     def run_all(self, stop_after: str | None = None) -> DataFrame:

@@ -67,3 +67,18 @@ def test_one_scan_and_no_python(spark):
     plan = validate(table(spark), suite())._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Scan") <= 1
+
+
+def test_publish_if_passed_returns_result_or_raises_with_it(spark):
+    import pytest
+
+    from sluice.operators.quality import GateFailed, publish_if_passed
+
+    published = []
+    good = table(spark, [(1, "0", "0 .. 20,000")])
+    results, ok = publish_if_passed(validate(good, suite()), lambda: published.append(True))
+    assert ok and published == [True] and results.count() == 3
+    with pytest.raises(GateFailed) as err:
+        publish_if_passed(validate(table(spark), suite()), lambda: published.append(False))
+    assert published == [True]
+    assert err.value.verdict["failed_rules"] == 3 and err.value.results.count() == 3
