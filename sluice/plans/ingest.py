@@ -15,7 +15,9 @@ from sluice.operators.keys import exclude_keys, extract_keys, union_batches
 from sluice.sources.details import (
     fetch_outcomes, latest_valid_per_key, record_columns, status_of, valid_responses, with_parsed_body,
 )
-from sluice.plans.sqlparts import LATEST_RUN
+from sluice.plans.sqlparts import (
+    CATALOG_KEYS, LATEST_RUN, PAGE_RECORDS, PAGE_RUN, RUN_RESPONSES, VALID_BODY, json_field_sql,
+)
 from sluice.session import work_path
 from sluice.sources.landing import land_bodies
 from sluice.sources.pages import catalog_keys, page_errors, parse_pages, unnest_pages
@@ -244,14 +246,6 @@ def extract_app_keys(spark: SparkSession, folder: str, run_date=None) -> DataFra
 
 # ---- reference SQL (DuckDB) --------------------------------------------------------------------
 
-_PAGE_RUN = "(SELECT max(run_date) FROM catalog_pages)"
-_VALID_BODY = "(http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END))"
-_VALID_PAGES = "http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END)"
-_RECORDS = f"""
-recs AS (
-  SELECT p.page_fetch_id, p.run_date, p.page_no, p.fetched_at, e.key AS record_key, e.value AS rec
-  FROM (SELECT * FROM catalog_pages WHERE {_VALID_PAGES}) p, json_each(p.body) e)"""
-
 EXTRACT_APP_KEYS_SQL = f"""
 SELECT appid FROM app_snapshots WHERE run_date = {LATEST_RUN} AND appid IS NOT NULL
 """
@@ -262,16 +256,16 @@ SELECT * FROM app_snapshots WHERE run_date = {LATEST_RUN}
 """
 
 CATALOG_KEY_LIST_SQL = f"""
-WITH {_RECORDS},
+WITH {PAGE_RECORDS},
 k AS (SELECT TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) AS appid, page_fetch_id, page_no FROM recs
-      WHERE run_date = {_PAGE_RUN})
+      WHERE run_date = {PAGE_RUN})
 SELECT appid, page_fetch_id, page_no FROM k
 WHERE appid IS NOT NULL AND appid NOT IN (SELECT appid FROM blocked_apps WHERE appid IS NOT NULL)
 """
 
 PAGE_OVERLAP_REPEATS_SQL = f"""
-WITH {_RECORDS},
-k AS (SELECT TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) AS appid, page_no FROM recs WHERE run_date = {_PAGE_RUN})
+WITH {PAGE_RECORDS},
+k AS (SELECT TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) AS appid, page_no FROM recs WHERE run_date = {PAGE_RUN})
 SELECT appid, count(DISTINCT page_no)::INTEGER AS pages, min(page_no) AS first_page, max(page_no) AS last_page
 FROM k WHERE appid IS NOT NULL GROUP BY appid HAVING count(DISTINCT page_no) >= 2
 """
@@ -279,16 +273,16 @@ FROM k WHERE appid IS NOT NULL GROUP BY appid HAVING count(DISTINCT page_no) >=
 
 FETCH_STATUS_COUNTS_SQL = f"""
 SELECT 'catalog' AS source, run_date, http_status, count(*)::BIGINT AS requests, count(DISTINCT page_no)::BIGINT AS distinct_keys,
-  count(*) FILTER (WHERE http_status = 200 AND NOT coalesce({_VALID_BODY}, FALSE))::BIGINT AS invalid_bodies
+  count(*) FILTER (WHERE http_status = 200 AND NOT coalesce({VALID_BODY}, FALSE))::BIGINT AS invalid_bodies
 FROM catalog_pages GROUP BY run_date, http_status
 UNION ALL
 SELECT 'detail', run_date, http_status, count(*)::BIGINT, count(DISTINCT appid)::BIGINT,
-  count(*) FILTER (WHERE http_status = 200 AND NOT coalesce({_VALID_BODY}, FALSE))::BIGINT
+  count(*) FILTER (WHERE http_status = 200 AND NOT coalesce({VALID_BODY}, FALSE))::BIGINT
 FROM detail_responses GROUP BY run_date, http_status
 """
 
 RETRY_OUTCOMES_SQL = f"""
-WITH r AS (SELECT *, coalesce({_VALID_BODY}, FALSE) AS ok FROM detail_responses),
+WITH r AS (SELECT *, coalesce({VALID_BODY}, FALSE) AS ok FROM detail_responses),
 k AS (SELECT run_date, appid, bool_or(ok) AS ok, arg_min(ok, (requested_at, request_id)) AS first_ok
       FROM r WHERE appid IS NOT NULL GROUP BY run_date, appid),
 kk AS (SELECT run_date, count(*) AS keys_requested, count(*) FILTER (WHERE ok AND first_ok) AS ok_first_try,
@@ -301,45 +295,26 @@ FROM rq LEFT JOIN kk USING (run_date)
 """
 
 BODY_FIELD_COUNTS_SQL = f"""
-WITH v AS (SELECT run_date, request_id, body FROM detail_responses WHERE {_VALID_BODY}),
+WITH v AS (SELECT run_date, request_id, body FROM detail_responses WHERE {VALID_BODY}),
 n AS (SELECT run_date, count(*) AS n FROM v GROUP BY run_date),
 f AS (SELECT DISTINCT run_date, request_id, unnest(json_keys(body)) AS field FROM v)
 SELECT f.run_date, field, count(*)::BIGINT AS records, count(*) / any_value(n.n) AS share
 FROM f JOIN n USING (run_date) GROUP BY f.run_date, field
 """
 
-_TEXT = ("name", "developer", "publisher", "owners", "score_rank", "price", "initialprice", "discount", "languages", "genre")
-
-
-def _field_sql(src: str, name: str, dtype: str) -> str:
-    """A record field out of a JSON object in DuckDB: text as text, numbers cast, absent or null as null."""
-    path = f"'$.\"{name}\"'"
-    if dtype == "string":
-        return f"json_extract_string({src}, {path})"
-    return f"TRY_CAST(json_extract({src}, {path}) AS BIGINT)"
-
-
-_DETAIL_TYPES = dict(catalog.DETAIL_FIELDS)
-_CATALOG_KEYS = f"""
-ck AS (SELECT DISTINCT TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) AS appid FROM recs
-       WHERE run_date = {_PAGE_RUN} AND TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) IS NOT NULL
-         AND TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) NOT IN (SELECT appid FROM blocked_apps WHERE appid IS NOT NULL))"""
-_RUN_RESPONSES = f"""
-rr AS (SELECT *, coalesce({_VALID_BODY}, FALSE) AS ok FROM detail_responses WHERE run_date = {_PAGE_RUN} AND appid IS NOT NULL)"""
-
 CATALOG_PAGE_RECORDS_SQL = f"""
-WITH {_RECORDS}
+WITH {PAGE_RECORDS}
 SELECT page_fetch_id, record_key, run_date, page_no,
-  {", ".join(_field_sql("rec", n, dict(catalog.CATALOG_FIELDS)[n]) + " AS " + n
+  {", ".join(json_field_sql("rec", n, dict(catalog.CATALOG_FIELDS)[n]) + " AS " + n
              for n in ("appid", "name", "developer", "publisher", "owners", "positive", "negative", "price", "discount", "ccu"))}
 FROM recs
 """
 
 DETAIL_KEY_LOOKUP_SQL = f"""
-WITH {_RECORDS}, {_CATALOG_KEYS}, {_RUN_RESPONSES},
+WITH {PAGE_RECORDS}, {CATALOG_KEYS}, {RUN_RESPONSES},
 latest AS (SELECT appid, arg_max(request_id, (requested_at, request_id)) AS request_id FROM rr WHERE ok GROUP BY appid)
 SELECT ck.appid, r.request_id, r.requested_at,
-  {", ".join(_field_sql("r.body", n, _DETAIL_TYPES[n]) + " AS " + n for n in ("name", "owners", "discount", "ccu", "languages"))}
+  {", ".join(json_field_sql("r.body", n, dict(catalog.DETAIL_FIELDS)[n]) + " AS " + n for n in ("name", "owners", "discount", "ccu", "languages"))}
 FROM ck JOIN latest USING (appid) JOIN detail_responses r ON r.request_id = latest.request_id
 """
 
@@ -351,28 +326,28 @@ _STATUS = """CASE WHEN coalesce(any_ok, FALSE) THEN 'ok' WHEN coalesce(any_200,
        WHEN coalesce(attempts, 0) > 0 THEN 'failed' ELSE 'missing' END"""
 
 DETAIL_FETCH_LANDING_SQL = f"""
-WITH {_RECORDS}, {_CATALOG_KEYS}, {_RUN_RESPONSES}, {_OUTCOMES}
+WITH {PAGE_RECORDS}, {CATALOG_KEYS}, {RUN_RESPONSES}, {_OUTCOMES}
 SELECT ck.appid, {_STATUS} AS status, coalesce(attempts, 0)::BIGINT AS attempts,
   CASE WHEN coalesce(any_ok, FALSE) THEN latest_body END AS body
 FROM ck LEFT JOIN oc USING (appid)
 """
 
 CATALOG_DETAIL_RECONCILIATION_SQL = f"""
-WITH {_RECORDS}, {_CATALOG_KEYS}, {_RUN_RESPONSES}, {_OUTCOMES}
+WITH {PAGE_RECORDS}, {CATALOG_KEYS}, {RUN_RESPONSES}, {_OUTCOMES}
 SELECT coalesce(ck.appid, oc.appid) AS appid, ck.appid IS NOT NULL AS in_catalog, {_STATUS} AS detail_status
 FROM ck FULL OUTER JOIN oc ON ck.appid = oc.appid
 """
 
 UNION_RECORD_BATCHES_SQL = f"""
-WITH {_RECORDS}
-SELECT 'catalog' AS source, run_date, {_field_sql("rec", "appid", "bigint")} AS appid, {_field_sql("rec", "name", "string")} AS name,
-  {_field_sql("rec", "owners", "string")} AS owners, {_field_sql("rec", "ccu", "bigint")} AS ccu,
+WITH {PAGE_RECORDS}
+SELECT 'catalog' AS source, run_date, {json_field_sql("rec", "appid", "bigint")} AS appid, {json_field_sql("rec", "name", "string")} AS name,
+  {json_field_sql("rec", "owners", "string")} AS owners, {json_field_sql("rec", "ccu", "bigint")} AS ccu,
   NULL::VARCHAR AS languages, NULL::INTEGER AS tag_count
-FROM recs WHERE run_date = {_PAGE_RUN}
+FROM recs WHERE run_date = {PAGE_RUN}
 UNION ALL
-SELECT 'detail', run_date, {_field_sql("body", "appid", "bigint")}, {_field_sql("body", "name", "string")},
-  {_field_sql("body", "owners", "string")}, {_field_sql("body", "ccu", "bigint")}, {_field_sql("body", "languages", "string")},
+SELECT 'detail', run_date, {json_field_sql("body", "appid", "bigint")}, {json_field_sql("body", "name", "string")},
+  {json_field_sql("body", "owners", "string")}, {json_field_sql("body", "ccu", "bigint")}, {json_field_sql("body", "languages", "string")},
   CASE WHEN json_type(body, '$.tags') = 'OBJECT' THEN len(json_keys(body, '$.tags'))
        WHEN json_type(body, '$.tags') IS NULL OR json_type(body, '$.tags') = 'NULL' THEN NULL ELSE 0 END::INTEGER
-FROM detail_responses WHERE run_date = {_PAGE_RUN} AND {_VALID_BODY}
+FROM detail_responses WHERE run_date = {PAGE_RUN} AND {VALID_BODY}
 """

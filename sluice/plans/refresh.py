@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from sluice import catalog
 from sluice.operators.quality import GateFailed, load_suite, publish_if_passed, validate
 from sluice.plans.common import language_codes
-from sluice.plans.ingest import _CATALOG_KEYS, _RECORDS, _RUN_RESPONSES, distinct_catalog_keys
-from sluice.plans.sqlparts import recode_sql
+from sluice.plans.ingest import distinct_catalog_keys
+from sluice.plans.sqlparts import CATALOG_KEYS, PAGE_RECORDS, RUN_RESPONSES, recode_sql
 from sluice.session import work_path
 from sluice.sources.details import latest_valid_per_key, record_columns
 from sluice.sources.fs import committed
@@ -220,7 +220,7 @@ _FIELDS_SQL = ", ".join(
 )
 
 DAILY_CATALOG_REFRESH_SQL = f"""
-WITH {_RECORDS}, {_CATALOG_KEYS}, {_RUN_RESPONSES},
+WITH {PAGE_RECORDS}, {CATALOG_KEYS}, {RUN_RESPONSES},
 latest AS (SELECT appid, arg_max(request_id, (requested_at, request_id)) AS request_id FROM rr WHERE ok GROUP BY appid),
 rows AS (SELECT ck.appid, {_FIELDS_SQL} FROM ck JOIN latest USING (appid) JOIN detail_responses r ON r.request_id = latest.request_id)
 SELECT {", ".join(c if c != "languagesAbbs" else recode_sql() + " AS languagesAbbs" for c in catalog.CURATED_COLUMNS)} FROM rows

@@ -133,3 +133,29 @@ suite AS (
     runs.row_count::BIGINT AS row_count, c.considered, c.unexpected, r.mostly,
     (c.considered = 0 OR (c.considered - c.unexpected) / c.considered >= r.mostly) AS success, r.note
   FROM counts c JOIN r USING (rule_id) JOIN runs USING (run_date))"""
+
+
+# ---- JSON sources: landed pages and responses ------------------------------------------------
+
+PAGE_RUN = "(SELECT max(run_date) FROM catalog_pages)"
+VALID_BODY = "(http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END))"
+VALID_PAGES = "http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END)"
+PAGE_RECORDS = f"""
+recs AS (
+  SELECT p.page_fetch_id, p.run_date, p.page_no, p.fetched_at, e.key AS record_key, e.value AS rec
+  FROM (SELECT * FROM catalog_pages WHERE {VALID_PAGES}) p, json_each(p.body) e)"""
+
+def json_field_sql(src: str, name: str, dtype: str) -> str:
+    """A record field out of a JSON object in DuckDB: text as text, numbers cast, absent or null as null."""
+    path = f"'$.\"{name}\"'"
+    if dtype == "string":
+        return f"json_extract_string({src}, {path})"
+    return f"TRY_CAST(json_extract({src}, {path}) AS BIGINT)"
+
+
+CATALOG_KEYS = f"""
+ck AS (SELECT DISTINCT TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) AS appid FROM recs
+       WHERE run_date = {PAGE_RUN} AND TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) IS NOT NULL
+         AND TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) NOT IN (SELECT appid FROM blocked_apps WHERE appid IS NOT NULL))"""
+RUN_RESPONSES = f"""
+rr AS (SELECT *, coalesce({VALID_BODY}, FALSE) AS ok FROM detail_responses WHERE run_date = {PAGE_RUN} AND appid IS NOT NULL)"""
