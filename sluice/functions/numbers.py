@@ -35,3 +35,8 @@ def as_number(c: Column | str, data_type: str) -> Column:
     if data_type in ("tinyint", "smallint", "int", "bigint", "float", "double") or data_type.startswith("decimal"):
         return _col(c).cast("double")
     return decimal_from_text(c)
+
+
+def timestamp_ntz_literal(value) -> Column:
+    """A timestamp without time zone from a naive ``datetime``, independent of the session time zone."""
+    return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import catalog
+from sluice.functions.numbers import timestamp_ntz_literal
 from sluice.operators.quality import between, failed_rules, gate, in_set, load_suite, not_null, validate
 from sluice.plans.common import snapshots
 from sluice.plans.sqlparts import BANDS_SQL, LATEST_RUN, decimal_text, suite_cells_sql, suite_counts_sql
@@ -68,7 +69,7 @@ def lenient_suite_verdicts(spark: SparkSession, folder: str, suite: str = "catal
 def with_run_name(results: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Add ``run_name`` (``%Y%m%d-%H%M%S`` + suffix) and ``run_ts``."""
     return results.withColumn("run_name", F.lit(run_name_of(run_ts))).withColumn(
-        "run_ts", F.lit(run_ts).cast("timestamp_ntz")
+        "run_ts", timestamp_ntz_literal(run_ts)
     )
 
 

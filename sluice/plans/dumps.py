@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice import catalog
 from sluice.plans.common import language_codes
+from sluice.plans.sqlparts import VALID_BODY, json_field_sql
 from sluice.session import work_path
 from sluice.sources.details import record_columns, valid_responses
 from sluice.sources.dump import field_inventory, normalize_dump, read_dump_relaxed, records_of, rejects_of
@@ -64,3 +65,15 @@ def landing_roundtrip(spark: SparkSession, folder: str, run_date=None, out: str
     target = out or work_path(spark, folder, "landing_roundtrip", f"run_date={run}")
     records.write.mode("overwrite").json(target)
     return read_landing(spark, target, extra=[("request_id", "bigint")])
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------------
+
+LANDING_ROUNDTRIP_SQL = f"""
+SELECT request_id,
+  {", ".join(json_field_sql("body", n, t) + " AS " + n for n, t in catalog.DETAIL_FIELDS if n != "tags")},
+  CASE WHEN json_type(body, '$.tags') = 'OBJECT' AND len(json_keys(body, '$.tags')) > 0
+       THEN CAST(json_extract(body, '$.tags') AS MAP(VARCHAR, BIGINT)) END AS tags
+FROM detail_responses
+WHERE run_date = (SELECT max(run_date) FROM detail_responses) AND {VALID_BODY}
+"""

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import catalog
+from sluice.functions.numbers import timestamp_ntz_literal
 from sluice.operators.quality import GateFailed, load_suite, publish_if_passed, validate
 from sluice.plans.common import language_codes
 from sluice.plans.ingest import distinct_catalog_keys
-from sluice.plans.sqlparts import CATALOG_KEYS, PAGE_RECORDS, RUN_RESPONSES, recode_sql
+from sluice.plans.sqlparts import CATALOG_KEYS, PAGE_RECORDS, PAGE_RUN, RUN_RESPONSES, recode_sql, suite_counts_sql
 from sluice.session import work_path
 from sluice.sources.details import latest_valid_per_key, record_columns
 from sluice.sources.fs import committed
@@ -107,7 +108,7 @@ class DailyRefresh:
         results = validate(self.curated(), checks, suite=self.suite)
         named = results.withColumn("run_date", F.lit(self.run)).withColumn(
             "run_name", F.lit(run_name_of(self.run_ts))
-        ).withColumn("run_ts", F.lit(self.run_ts).cast("timestamp_ntz"))
+        ).withColumn("run_ts", timestamp_ntz_literal(self.run_ts))
         history = ResultHistory(self.spark, self.paths.results)
         history.write(named)
         return history.read().where(F.col("run_date") == F.lit(self.run))
@@ -200,7 +201,7 @@ def serving_validation_checkpoint(spark: SparkSession, folder: str, run_date=Non
     checks = load_suite(read_table(spark, folder, "check_rules"), catalog.GATE_SUITE)
     run_ts = dt.datetime.combine(run, dt.time())
     results = validate(rows, checks, suite=catalog.GATE_SUITE).withColumn("run_name", F.lit(run_name_of(run_ts))).withColumn(
-        "run_ts", F.lit(run_ts).cast("timestamp_ntz")
+        "run_ts", timestamp_ntz_literal(run_ts)
     )
     store = ResultHistory(spark, work_path(spark, folder, "checkpoint_results"))
     store.write(results.withColumn("run_date", F.lit(run)))
@@ -219,11 +220,23 @@ _FIELDS_SQL = ", ".join(
     if n not in ("tags",)
 )
 
-DAILY_CATALOG_REFRESH_SQL = f"""
-WITH {PAGE_RECORDS}, {CATALOG_KEYS}, {RUN_RESPONSES},
+_REFRESH_ROWS = f"""{PAGE_RECORDS}, {CATALOG_KEYS}, {RUN_RESPONSES},
 latest AS (SELECT appid, arg_max(request_id, (requested_at, request_id)) AS request_id FROM rr WHERE ok GROUP BY appid),
-rows AS (SELECT ck.appid, {_FIELDS_SQL} FROM ck JOIN latest USING (appid) JOIN detail_responses r ON r.request_id = latest.request_id)
-SELECT {", ".join(c if c != "languagesAbbs" else recode_sql() + " AS languagesAbbs" for c in catalog.CURATED_COLUMNS)} FROM rows
-"""
+detail_rows AS (SELECT ck.appid, {_FIELDS_SQL} FROM ck JOIN latest USING (appid)
+                JOIN detail_responses r ON r.request_id = latest.request_id),
+curated AS (SELECT {", ".join(c if c != "languagesAbbs" else recode_sql() + " AS languagesAbbs" for c in catalog.CURATED_COLUMNS)}
+            FROM detail_rows)"""
+
+DAILY_CATALOG_REFRESH_SQL = f"WITH {_REFRESH_ROWS} SELECT * FROM curated"
 
 REFRESH_RESTART_AFTER_STOP_SQL = DAILY_CATALOG_REFRESH_SQL
+
+SERVING_VALIDATION_CHECKPOINT_SQL = f"""
+WITH {_REFRESH_ROWS},
+checked AS (SELECT *, NULL::TIMESTAMP AS fetched_at, {PAGE_RUN} AS run_date FROM curated),
+{suite_counts_sql(catalog.GATE_SUITE, "TRUE", "checked", catalog.CURATED_COLUMNS)}
+SELECT suite, rule_id, "check", column_name, row_count, considered, unexpected, mostly, success, note,
+  strftime(CAST(run_date AS TIMESTAMP), '%Y%m%d-%H%M%S') || '{catalog.RUN_NAME_SUFFIX}' AS run_name,
+  CAST(run_date AS TIMESTAMP) AS run_ts
+FROM suite
+"""

@@ -91,10 +91,10 @@ def decimal_text(col: str) -> str:
 
 
 
-def column_value_sql(row: str = "b", rule: str = "r") -> str:
-    """The text of the rule's column in a snapshot row."""
+def column_value_sql(row: str = "b", rule: str = "r", columns: list[str] | None = None) -> str:
+    """The text of the rule's column in a batch row."""
     return f"CASE {rule}.column_name " + " ".join(
-        f"WHEN '{c}' THEN CAST({row}.{c} AS VARCHAR)" for c in SNAPSHOT_COLUMNS
+        f"WHEN '{c}' THEN CAST({row}.{c} AS VARCHAR)" for c in (columns or SNAPSHOT_COLUMNS)
     ) + " END"
 
 
@@ -107,13 +107,14 @@ UNEXPECTED_SQL = f"""CASE WHEN check_type = 'not_null' THEN v IS NULL
     END"""
 
 
-def suite_cells_sql(suite: str, batch_filter: str = "TRUE") -> str:
-    """One row per (snapshot row, rule of ``suite``) with the row's value and the unexpected flag."""
+def suite_cells_sql(suite: str, batch_filter: str = "TRUE", source: str = "app_snapshots",
+                    columns: list[str] | None = None) -> str:
+    """One row per (batch row, rule of ``suite``) with the row's value and the unexpected flag."""
     return f"""
-b AS (SELECT row_number() OVER () AS rid, * FROM app_snapshots WHERE {batch_filter}),
+b AS (SELECT row_number() OVER () AS rid, * FROM {source} WHERE {batch_filter}),
 r AS (SELECT * FROM check_rules WHERE suite_name = {_quote(suite)}),
 cells AS (SELECT b.rid, b.appid, b.fetched_at, b.run_date, r.rule_id, r.check_type, r.min_value, r.max_value,
-                 r.value_set, {column_value_sql()} AS v
+                 r.value_set, {column_value_sql(columns=columns)} AS v
           FROM b CROSS JOIN r),
 flags AS (
   SELECT rid, appid, fetched_at, run_date, rule_id,
@@ -122,9 +123,10 @@ flags AS (
   FROM cells)"""
 
 
-def suite_counts_sql(suite: str, batch_filter: str = "TRUE") -> str:
+def suite_counts_sql(suite: str, batch_filter: str = "TRUE", source: str = "app_snapshots",
+                     columns: list[str] | None = None) -> str:
     """Per run and rule of ``suite``: row_count, considered, unexpected, success, copied rule fields."""
-    return suite_cells_sql(suite, batch_filter) + f""",
+    return suite_cells_sql(suite, batch_filter, source, columns) + f""",
 runs AS (SELECT run_date, count(*) AS row_count FROM b GROUP BY run_date),
 counts AS (SELECT run_date, rule_id, count(*) FILTER (WHERE considered)::BIGINT AS considered,
                   count(*) FILTER (WHERE unexpected)::BIGINT AS unexpected FROM flags GROUP BY run_date, rule_id),
