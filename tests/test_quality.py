@@ -5,6 +5,7 @@ from __future__ import annotations
 from sluice import catalog
 from sluice.operators.quality import between, failed_rules, gate, in_set, not_null, validate
 
+# made-up rows covering each rule's edge cases
 ROWS = [
     (1, "0", "0 .. 20,000"),
     (2, "100", "200,000,000 .. 500,000,000"),

@@ -9,6 +9,7 @@ SCHEMA = "appid bigint, tags map<string,bigint>"
 
 
 def apps(spark):
+    # made-up tag maps: collisions by case and punctuation, empty and missing maps, weight ties
     return spark.createDataFrame(
         [
             (1, {"RPG": 4, "Co-op": 9}),
