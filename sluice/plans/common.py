@@ -24,15 +24,22 @@ def catalog_of_run(spark: SparkSession, folder: str, run_date=None, columns: lis
     """
     snaps = snapshots(spark, folder)
     run = resolve_run(snaps, run_date)
-    if columns is not None:
-        keep = ["appid", "run_date", "fetched_at", "ccu", "name", *columns]
-        snaps = snaps.select(*[c for c in snaps.columns if c in keep])
-    return current_catalog(snaps, run)
+    return current_catalog(_needed(snaps, columns), run)
 
 
-def history(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily history: one row per app and run, the latest fetch."""
-    return daily_history(snapshots(spark, folder))
+def _needed(snaps: DataFrame, columns: list[str] | None) -> DataFrame:
+    if columns is None:
+        return snaps
+    keep = ["appid", "run_date", "fetched_at", "ccu", "name", *columns]
+    return snaps.select(*[c for c in snaps.columns if c in keep])
+
+
+def history(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The daily history: one row per app and run, the latest fetch.
+
+    ``columns`` limits what is read and carried, as in ``catalog_of_run``.
+    """
+    return daily_history(_needed(snapshots(spark, folder), columns))
 
 
 def language_codes(languages: Column | str = "languages") -> Column:

@@ -14,7 +14,7 @@ from sluice import catalog
 from sluice.functions.numbers import int_from_text
 from sluice.operators.snapshots import app_window, consecutive_pairs, current_catalog, null_safe_differs
 from sluice.plans.common import band_index, history, snapshots
-from sluice.plans.sqlparts import BANDS_SQL, DAILY_HISTORY, LATEST_RUN, int_text
+from sluice.plans.sqlparts import BANDS_SQL, DAILY_HISTORY, LATEST_RUN, daily_history_cte, int_text
 from sluice.sources.tables import latest_runs
 
 
@@ -60,12 +60,12 @@ def scd2_from_starts(starts: DataFrame, tracked: list[str]) -> DataFrame:
 def app_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of owners, price, discount and ccu: one row per period of unchanged values."""
     tracked = catalog.TRACKED_COLUMNS
-    return scd2_from_starts(version_starts(history(spark, folder), tracked), tracked)
+    return scd2_from_starts(version_starts(history(spark, folder, tracked), tracked), tracked)
 
 
 def ccu_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
     """Change in concurrent players of each app from its previous snapshot."""
-    pairs = consecutive_pairs(history(spark, folder), ["ccu"])
+    pairs = consecutive_pairs(history(spark, folder, ["ccu"]), ["ccu"])
     return pairs.select(
         "appid", "run_date", "prev_run_date", "ccu", "prev_ccu", (F.col("ccu") - F.col("prev_ccu")).alias("delta")
     )
@@ -73,7 +73,7 @@ def ccu_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def owner_band_jumps(spark: SparkSession, folder: str, min_bands: int = 2) -> DataFrame:
     """Apps rising ``min_bands`` or more owner bands between consecutive snapshots."""
-    pairs = consecutive_pairs(history(spark, folder), ["owners"])
+    pairs = consecutive_pairs(history(spark, folder, ["owners"]), ["owners"])
     up = band_index("owners") - band_index("prev_owners")
     return pairs.select(
         "appid", F.col("prev_run_date").alias("from_date"), F.col("run_date").alias("to_date"),
@@ -83,7 +83,7 @@ def owner_band_jumps(spark: SparkSession, folder: str, min_bands: int = 2) -> Da
 
 def owner_band_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """How apps move between owner labels from one snapshot to the next (unchanged pairs included)."""
-    pairs = consecutive_pairs(history(spark, folder), ["owners"])
+    pairs = consecutive_pairs(history(spark, folder, ["owners"]), ["owners"])
     return (
         pairs.where(F.col("owners").isNotNull() & F.col("prev_owners").isNotNull())
         .groupBy(F.col("prev_owners").alias("from_owners"), F.col("owners").alias("to_owners"))
@@ -93,7 +93,7 @@ def owner_band_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of an app's price (cents) between consecutive snapshots with a readable price."""
-    priced = history(spark, folder).select("appid", "run_date", int_from_text("price").alias("p")).where(
+    priced = history(spark, folder, ["price"]).select("appid", "run_date", int_from_text("price").alias("p")).where(
         F.col("p").isNotNull()
     )
     w = app_window()
@@ -110,7 +110,7 @@ def discount_episodes(spark: SparkSession, folder: str) -> DataFrame:
     exactly along consecutive dates.
     """
     d = int_from_text("discount")
-    discounted = history(spark, folder).select("appid", "run_date", d.alias("d")).where((F.col("d") >= 1) & (F.col("d") <= 100))
+    discounted = history(spark, folder, ["discount"]).select("appid", "run_date", d.alias("d")).where((F.col("d") >= 1) & (F.col("d") <= 100))
     island = F.date_sub(F.col("run_date"), F.row_number().over(app_window()).cast("int"))
     return (
         discounted.withColumn("_island", island)
@@ -133,7 +133,7 @@ def snapshot_diff_between_runs(spark: SparkSession, folder: str, run_a=None, run
     sel = ["appid", *cols]
 
     def side(run, tag):
-        latest = current_catalog(snaps, run).select(*sel)
+        latest = current_catalog(snaps.select(*[c for c in snaps.columns if c in {"appid", "run_date", "fetched_at", "ccu", *cols}]), run).select(*sel)
         return latest.select("appid", *[F.col(c).alias(f"{tag}_{c}") for c in cols], F.lit(True).alias(f"{tag}_present"))
 
     a, b = side(run_a, "a"), side(run_b, "b")
@@ -198,7 +198,7 @@ FROM app_snapshots WHERE fetched_at >= run_date + INTERVAL 1 DAY
 """
 
 APP_HISTORY_SCD2_SQL = f"""
-WITH {DAILY_HISTORY},
+WITH {daily_history_cte(["owners", "price", "discount"])},
 f AS (
   SELECT appid, run_date, owners, price, discount, ccu,
     lag(run_date) OVER w IS NULL
@@ -212,14 +212,14 @@ FROM s WINDOW w AS (PARTITION BY appid ORDER BY run_date)
 """
 
 CCU_DAY_OVER_DAY_SQL = f"""
-WITH {DAILY_HISTORY},
+WITH {daily_history_cte([])},
 p AS (SELECT appid, run_date, lag(run_date) OVER w AS prev_run_date, ccu, lag(ccu) OVER w AS prev_ccu
       FROM daily WINDOW w AS (PARTITION BY appid ORDER BY run_date))
 SELECT appid, run_date, prev_run_date, ccu, prev_ccu, ccu - prev_ccu AS delta FROM p WHERE prev_run_date IS NOT NULL
 """
 
 OWNER_BAND_JUMPS_SQL = f"""
-WITH {DAILY_HISTORY},
+WITH {daily_history_cte(["owners"])},
 p AS (SELECT appid, lag(run_date) OVER w AS from_date, run_date AS to_date, lag(owners) OVER w AS from_owners,
         owners AS to_owners FROM daily WINDOW w AS (PARTITION BY appid ORDER BY run_date)),
 b AS (SELECT *, list_position({BANDS_SQL}, from_owners) AS fi, list_position({BANDS_SQL}, to_owners) AS ti
@@ -229,7 +229,7 @@ WHERE fi IS NOT NULL AND ti IS NOT NULL AND ti - fi >= 2
 """
 
 OWNER_BAND_TRANSITION_MATRIX_SQL = f"""
-WITH {DAILY_HISTORY},
+WITH {daily_history_cte(["owners"])},
 p AS (SELECT lag(run_date) OVER w AS prev_run, lag(owners) OVER w AS from_owners, owners AS to_owners
       FROM daily WINDOW w AS (PARTITION BY appid ORDER BY run_date))
 SELECT from_owners, to_owners, count(*)::BIGINT AS pairs FROM p
@@ -237,7 +237,7 @@ WHERE prev_run IS NOT NULL AND from_owners IS NOT NULL AND to_owners IS NOT NULL
 """
 
 PRICE_CHANGE_EVENTS_SQL = f"""
-WITH {DAILY_HISTORY},
+WITH {daily_history_cte(["price"])},
 k AS (SELECT appid, run_date, {int_text('price')} AS p FROM daily),
 l AS (SELECT appid, run_date, lag(p) OVER (PARTITION BY appid ORDER BY run_date) AS old_price, p AS new_price
       FROM k WHERE p IS NOT NULL)
@@ -245,7 +245,7 @@ SELECT * FROM l WHERE old_price IS NOT NULL AND old_price <> new_price
 """
 
 DISCOUNT_EPISODES_SQL = f"""
-WITH {DAILY_HISTORY},
+WITH {daily_history_cte(["discount"])},
 d AS (SELECT appid, run_date, {int_text('discount')} AS d FROM daily),
 k AS (SELECT *, run_date - CAST(row_number() OVER (PARTITION BY appid ORDER BY run_date) AS INTEGER) AS island
       FROM d WHERE d BETWEEN 1 AND 100)
@@ -268,7 +268,7 @@ FROM runs r
 _RUN_A = "(SELECT max(run_date) FROM app_snapshots WHERE run_date < (SELECT max(run_date) FROM app_snapshots))"
 
 SNAPSHOT_DIFF_BETWEEN_RUNS_SQL = f"""
-WITH {DAILY_HISTORY},
+WITH {daily_history_cte(list(catalog.DIFF_COLUMNS))},
 a AS (SELECT * FROM daily WHERE run_date = {_RUN_A}),
 b AS (SELECT * FROM daily WHERE run_date = {LATEST_RUN}),
 j AS (SELECT coalesce(a.appid, b.appid) AS appid, a.appid IS NOT NULL AS in_a, b.appid IS NOT NULL AS in_b,

@@ -17,7 +17,7 @@ from sluice import catalog
 from sluice.operators.snapshots import latest_per_key, null_safe_differs
 from sluice.plans.common import history, language_codes
 from sluice.plans.history import APP_HISTORY_SCD2_SQL, scd2_from_starts
-from sluice.plans.sqlparts import DAILY_HISTORY, recode_sql
+from sluice.plans.sqlparts import daily_history_cte, recode_sql
 from sluice.session import work_path
 from sluice.sources.fs import exists
 
@@ -67,7 +67,7 @@ def scd2_daily_merge(spark: SparkSession, folder: str, root: str | None = None)
     The daily history is checkpointed once, so each merge reads its run's rows from a file rather
     than recomputing the deduplication.
     """
-    hist = history(spark, folder).select("appid", "run_date", *catalog.TRACKED_COLUMNS).checkpoint()
+    hist = history(spark, folder, catalog.TRACKED_COLUMNS).select("appid", "run_date", *catalog.TRACKED_COLUMNS).checkpoint()
     store = Scd2Store(spark, root or work_path(spark, folder, "scd2_history", uuid.uuid4().hex))
     for run in _runs(hist):
         store.merge(hist.where(F.col("run_date") == F.lit(run)), run)
@@ -107,7 +107,7 @@ class UpsertStore:
 
 def serving_table_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge each run of the daily history into a keyed serving table, in run order."""
-    hist = history(spark, folder).select(
+    hist = history(spark, folder, ["owners", "price", "discount", "languages"]).select(
         "appid", "run_date", "name", "owners", "price", "discount", "ccu", language_codes("languages").alias("languagesAbbs")
     ).checkpoint()
     values = ["name", "owners", "price", "discount", "ccu", "languagesAbbs"]
@@ -122,7 +122,7 @@ def serving_table_upsert(spark: SparkSession, folder: str, root: str | None = No
 SCD2_DAILY_MERGE_SQL = APP_HISTORY_SCD2_SQL
 
 SERVING_TABLE_UPSERT_SQL = f"""
-WITH {DAILY_HISTORY},
+WITH {daily_history_cte(["owners", "price", "discount", "languages"])},
 l AS (SELECT * FROM daily QUALIFY row_number() OVER (PARTITION BY appid ORDER BY run_date DESC) = 1)
 SELECT appid, run_date AS last_run_date, name, owners, price, discount, ccu, {recode_sql()} AS languagesAbbs FROM l
 """

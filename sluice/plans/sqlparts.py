@@ -62,6 +62,25 @@ daily AS (
     FROM app_snapshots s WHERE appid IS NOT NULL)
   WHERE _rn = 1)"""
 
+def _tie_break(columns: list[str]) -> str:
+    rest = [c for c in SNAPSHOT_COLUMNS if c in columns and c not in ("appid", "run_date", "fetched_at", "ccu", "name")]
+    order = ["fetched_at DESC", "ccu DESC NULLS LAST", "name DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in rest]
+    if "tags" in columns:
+        order += ["tags IS NOT NULL DESC", "cardinality(tags) DESC NULLS LAST"]
+    return ", ".join(order)
+
+
+def daily_history_cte(columns: list[str]) -> str:
+    """``daily``: one row per app and run, ties beyond fetch time, players and name decided by the
+    listed columns in table order (what a job reading only those columns does)."""
+    return f"""
+daily AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY appid, run_date ORDER BY {_tie_break(columns)}) AS _rn
+    FROM app_snapshots s WHERE appid IS NOT NULL)
+  WHERE _rn = 1)"""
+
+
 def current_catalog_cte(columns: list[str]) -> str:
     """``cur``: the current catalog of the latest run, ties beyond fetch time, players and name
     decided by the listed columns in table order (what a job reading only those columns does)."""
