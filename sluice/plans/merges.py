@@ -19,38 +19,73 @@ from sluice.plans.common import history, language_codes
 from sluice.plans.history import APP_HISTORY_SCD2_SQL, scd2_from_starts
 from sluice.plans.sqlparts import daily_history_cte, recode_sql
 from sluice.session import work_path
-from sluice.sources.fs import exists
+from sluice.sources.fs import partition_values
 
 
 class Scd2Store:
-    """Type-2 history of tracked columns, stored as version openings partitioned by run."""
+    """Type-2 history of tracked columns, merged run by run.
+
+    Layout under ``root``:
+
+    * ``openings/run_date=R`` -- the versions opened by run R (the history itself);
+    * ``state/run_date=R`` -- the open version of every app after merging R.
+
+    Merging R reads only the state of the previous merged run (one row per app), never the whole
+    history; it rewrites only R's own partitions, so merging R again after a stop gives the same
+    result. Closing a version is expressed by its successor's opening; ``valid_to`` and
+    ``is_current`` are derived on read.
+    """
+
     def __init__(self, spark: SparkSession, root: str, tracked: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tracked = tracked or catalog.TRACKED_COLUMNS
 
-    def openings(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.root) if exists(self.spark, self.root) else None
+    @property
+    def openings_path(self) -> str:
+        return f"{self.root}/openings"
+
+    @property
+    def state_path(self) -> str:
+        return f"{self.root}/state"
+
+    def _state_before(self, run) -> DataFrame | None:
+        earlier = [v for v in partition_values(self.spark, self.state_path, "run_date") if v < str(run)]
+        if not earlier:
+            return None
+        return self.spark.read.parquet(f"{self.state_path}/run_date={earlier[-1]}")
 
     def merge(self, run_rows: DataFrame, run) -> None:
         """Open a version for each new app or app whose tracked values changed at ``run``."""
         rows = run_rows.select("appid", *self.tracked)
-        prior = self.openings()
-        if prior is not None:
-            before = prior.where(F.col("run_date") < F.lit(run))
-            current = latest_per_key(before.select("appid", "run_date", *self.tracked), ["appid"], ("run_date",))
-            j = rows.alias("n").join(current.alias("c"), "appid", "left")
-            changed = F.col("c.run_date").isNull()
+        prior = self._state_before(run)
+        if prior is None:
+            opened = rows
+            state = rows.withColumn("valid_from", F.lit(run))
+        else:
+            # full outer: apps absent from the run keep their open version in the state
+            j = rows.withColumn("_in_run", F.lit(True)).alias("n").join(prior.alias("c"), "appid", "full_outer")
+            changed = F.col("c.valid_from").isNull()
             for c in self.tracked:
                 changed = changed | null_safe_differs(F.col(f"n.{c}"), F.col(f"c.{c}"))
-            rows = j.where(changed).select("appid", *[F.col(f"n.{c}").alias(c) for c in self.tracked])
-        (
-            rows.withColumn("run_date", F.lit(run))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .parquet(self.root)
-        )
+            opens = F.col("n._in_run").isNotNull() & changed
+            opened = j.where(opens).select("appid", *[F.col(f"n.{c}").alias(c) for c in self.tracked])
+            state = j.select(
+                "appid",
+                *[F.when(opens, F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in self.tracked],
+                F.when(opens, F.lit(run)).otherwise(F.col("c.valid_from")).alias("valid_from"),
+            )
+        for frame, path in ((opened, self.openings_path), (state, self.state_path)):
+            (
+                frame.withColumn("run_date", F.lit(run))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("run_date")
+                .parquet(path)
+            )
+
+    def openings(self) -> DataFrame:
+        return self.spark.read.parquet(self.openings_path)
 
     def read(self) -> DataFrame:
         return scd2_from_starts(self.openings(), self.tracked)

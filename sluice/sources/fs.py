@@ -33,3 +33,17 @@ def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, dic
     if is_dir(spark, table):
         return table, {}
     return folder, {"pathGlobFilter": f"{name}.parquet"}
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a ``column=value`` partition level directly under ``path`` (a listing, no scan)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            out.append(name[len(prefix):])
+    return sorted(out)
