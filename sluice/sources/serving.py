@@ -22,12 +22,17 @@ class WidthViolation(ValueError):
     """A text value is wider than the target column; nothing was written."""
 
 
-def width_violations(df: DataFrame, max_chars: int) -> dict[str, int]:
-    """Per text column, the number of values longer than ``max_chars`` code points (one aggregate)."""
+def width_violations(df: DataFrame, max_width: int, unit: str = "chars") -> dict[str, int]:
+    """Per text column, the number of values wider than ``max_width`` (one aggregate).
+
+    ``unit`` is ``chars`` (code points, as ``VARCHAR(n)`` counts) or ``bytes`` (UTF-8 length, for
+    targets that count bytes).
+    """
+    length = {"chars": F.char_length, "bytes": F.octet_length}[unit]
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     if not text_cols:
         return {}
-    row = df.agg(*[F.count_if(F.char_length(c) > max_chars).alias(c) for c in text_cols]).first()
+    row = df.agg(*[F.count_if(length(c) > max_width).alias(c) for c in text_cols]).first()
     return {c: row[c] for c in text_cols if row[c]}
 
 
@@ -53,14 +58,18 @@ class SnapshotTable:
         v = self.current_version()
         return None if v is None else self.spark.read.parquet(self.version_path(v))
 
-    def replace(self, df: DataFrame, version: str, max_width: int | None = None) -> None:
-        """Publish ``df`` as the whole table under ``version`` (idempotent for the same version)."""
+    def replace(self, df: DataFrame, version: str, max_width: int | None = None, unit: str = "chars") -> None:
+        """Publish ``df`` as the whole table under ``version`` (idempotent for the same version).
+
+        Columns are matched by name to the table's columns; with ``max_width`` any wider text value
+        refuses the whole load before anything is written.
+        """
         if self.columns is not None:
             df = df.select(*self.columns)
         if max_width is not None:
-            bad = width_violations(df, max_width)
+            bad = width_violations(df, max_width, unit)
             if bad:
-                raise WidthViolation(f"values wider than {max_width} characters: {bad}")
+                raise WidthViolation(f"values wider than {max_width} {unit}: {bad}")
         path = self.version_path(version)
         if not committed(self.spark, path):
             df.write.mode("overwrite").parquet(path)

@@ -79,3 +79,18 @@ def test_items_keep_inner_and_leading_empties(spark):
 @pytest.mark.parametrize("value", ["English", None])
 def test_null_safe(spark, value):
     assert recode(spark, [value]) == [model(value)]
+
+
+def test_recode_plan_has_no_python(spark):
+    df = spark.createDataFrame([("English, French",)], "s string")
+    plan = df.select(recode_list("s", catalog.LANGUAGE_CODES))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+
+
+def test_width_units(spark):
+    from sluice.sources.serving import width_violations
+
+    # made-up values: three 2-byte characters, and five ASCII characters
+    df = spark.createDataFrame([("ééé", "abcde")], "a string, b string")
+    assert width_violations(df, 4) == {"b": 1}
+    assert width_violations(df, 5, unit="bytes") == {"a": 1}
