@@ -22,12 +22,8 @@ def _undirected(e: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     # each node u links every larger neighbour to the smallest node of its neighbourhood (incl. u)
     m = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (
-        e.join(m, "u")
-        .where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
+    # no distinct here: the caller symmetrises and deduplicates the result
+    return e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -36,7 +32,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     m = le.groupBy("u").agg(F.min("v").alias("m"))
     linked = le.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
     own = m.select("u", F.col("m").alias("v")).where(F.col("u") != F.col("v"))
-    return linked.unionByName(own).distinct()
+    return linked.unionByName(own)
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
