@@ -14,7 +14,7 @@ from sluice import catalog
 from sluice.plans import dumps, reports, sketches, tagging
 from sluice.plans.common import catalog_of_run
 
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.01", "sf0.1", "odd"]
 
 
 def folder(scale):
