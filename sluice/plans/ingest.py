@@ -351,3 +351,26 @@ SELECT 'detail', run_date, {json_field_sql("body", "appid", "bigint")}, {json_fi
        WHEN json_type(body, '$.tags') IS NULL OR json_type(body, '$.tags') = 'NULL' THEN NULL ELSE 0 END::INTEGER
 FROM detail_responses WHERE run_date = {PAGE_RUN} AND {VALID_BODY}
 """
+
+CATALOG_PAGE_ERRORS_SQL = f"""
+SELECT page_fetch_id, http_status, error FROM catalog_pages WHERE NOT coalesce({VALID_BODY}, FALSE)
+"""
+
+CATALOG_DETAIL_VALUE_DRIFT_SQL = f"""
+WITH {PAGE_RECORDS}, {CATALOG_KEYS}, {RUN_RESPONSES},
+listing AS (
+  SELECT appid, owners AS catalog_owners, ccu AS catalog_ccu FROM (
+    SELECT TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT) AS appid, json_extract_string(rec, '$.owners') AS owners,
+      TRY_CAST(json_extract(rec, '$.ccu') AS BIGINT) AS ccu,
+      row_number() OVER (PARTITION BY TRY_CAST(json_extract_string(rec, '$.appid') AS BIGINT)
+                         ORDER BY fetched_at DESC, page_no ASC) AS rn
+    FROM recs WHERE run_date = {PAGE_RUN}) WHERE rn = 1 AND appid IN (SELECT appid FROM ck)),
+latest AS (SELECT appid, arg_max(request_id, (requested_at, request_id)) AS request_id FROM rr WHERE ok GROUP BY appid),
+detail AS (SELECT latest.appid, json_extract_string(r.body, '$.owners') AS detail_owners,
+                  TRY_CAST(json_extract(r.body, '$.ccu') AS BIGINT) AS detail_ccu
+           FROM latest JOIN detail_responses r ON r.request_id = latest.request_id WHERE latest.appid IN (SELECT appid FROM ck)),
+j AS (SELECT *, list_filter([CASE WHEN catalog_ccu IS DISTINCT FROM detail_ccu THEN 'ccu' END,
+                             CASE WHEN catalog_owners IS DISTINCT FROM detail_owners THEN 'owners' END], lambda x: x IS NOT NULL) AS differs
+      FROM listing JOIN detail USING (appid))
+SELECT appid, catalog_owners, detail_owners, catalog_ccu, detail_ccu, differs FROM j WHERE len(differs) > 0
+"""

@@ -240,3 +240,10 @@ SELECT suite, rule_id, "check", column_name, row_count, considered, unexpected,
   CAST(run_date AS TIMESTAMP) AS run_ts
 FROM suite
 """
+
+SERVING_TABLE_REPLACE_SQL = f"""
+WITH {_REFRESH_ROWS}
+SELECT * FROM curated
+WHERE NOT EXISTS (
+  SELECT 1 FROM curated c WHERE {" OR ".join(f"length(c.{col}) > {catalog.SERVING_WIDTH}" for col in catalog.SERVING_TEXT_COLUMNS)})
+"""
