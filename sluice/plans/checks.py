@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import catalog
-from sluice.functions.numbers import timestamp_ntz_literal
 from sluice.operators.quality import between, failed_rules, gate, in_set, load_suite, not_null, validate
 from sluice.plans.common import snapshots
 from sluice.plans.sqlparts import BANDS_SQL, LATEST_RUN, decimal_text, suite_cells_sql, suite_counts_sql
 from sluice.session import work_path
-from sluice.sources.results import ResultHistory, run_name_of
+from sluice.sources.results import ResultHistory
 from sluice.sources.tables import read_table, resolve_run
 
 PER_RUN = ["run_date", "row_count", "considered", "unexpected", "success"]
@@ -66,13 +64,6 @@ def lenient_suite_verdicts(spark: SparkSession, folder: str, suite: str = "catal
     return r.select("run_date", "rule_id", "considered", "unexpected", share.alias("pass_share"), "mostly", "success")
 
 
-def with_run_name(results: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Add ``run_name`` (``%Y%m%d-%H%M%S`` + suffix) and ``run_ts``."""
-    return results.withColumn("run_name", F.lit(run_name_of(run_ts))).withColumn(
-        "run_ts", timestamp_ntz_literal(run_ts)
-    )
-
-
 def validation_history(spark: SparkSession, folder: str, suite: str = catalog.GATE_SUITE, store: str | None = None) -> DataFrame:
     """Every run's suite result stored under a timestamped run name, partitioned by run.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice import catalog
 from sluice.functions.lists import distinct_nonempty, recode_list
+from sluice.operators.reshape import derive_column, drop_columns
 from sluice.operators.snapshots import current_catalog, daily_history
 from sluice.sources.tables import read_table, resolve_run
 
@@ -67,3 +68,9 @@ def band_index(owners: Column | str = "owners") -> Column:
     idx = F.array_position(F.array(*[F.lit(b) for b in catalog.OWNER_BANDS]), c)
     return F.when(idx > 0, (idx - 1).cast("int"))
 
+
+def curate(records: DataFrame) -> DataFrame:
+    """Detail records to the curated layout: drop tags, derive languagesAbbs (last), drop languages."""
+    out = drop_columns(records, "tags")
+    out = derive_column(out, "languagesAbbs", language_codes("languages"))
+    return drop_columns(out, "languages").select(*catalog.CURATED_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import catalog
-from sluice.plans.common import language_codes
+from sluice.plans.common import curate
 from sluice.plans.sqlparts import VALID_BODY, json_field_sql
 from sluice.session import work_path
 from sluice.sources.details import record_columns, valid_responses
@@ -50,7 +50,7 @@ def dump_to_curated_parquet(spark: SparkSession, folder: str, file_name: str | N
     if file_name is None:
         file_name = lines.agg(F.max("file_name")).first()[0]
     records = read_dump_relaxed(lines.where(F.col("file_name") == file_name))
-    curated = records.withColumn("languagesAbbs", language_codes("languages")).select(*catalog.CURATED_COLUMNS)
+    curated = curate(records)
     target = out or work_path(spark, folder, "curated_from_dump", file_name)
     curated.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

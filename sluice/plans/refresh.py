@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from sluice import catalog
 from sluice.functions.numbers import timestamp_ntz_literal
 from sluice.operators.quality import GateFailed, load_suite, publish_if_passed, validate
-from sluice.plans.common import language_codes
+from sluice.plans.common import curate
 from sluice.plans.ingest import distinct_catalog_keys
 from sluice.plans.sqlparts import CATALOG_KEYS, PAGE_RECORDS, PAGE_RUN, RUN_RESPONSES, recode_sql, suite_counts_sql
 from sluice.session import work_path
 from sluice.sources.details import latest_valid_per_key, record_columns
 from sluice.sources.fs import committed
-from sluice.sources.landing import read_landing
+from sluice.sources.landing import land_records, read_landing
 from sluice.sources.results import ResultHistory, run_name_of
 from sluice.sources.serving import SnapshotTable, WidthViolation
 from sluice.sources.tables import read_table, resolve_run
@@ -52,11 +52,6 @@ def chosen_details(spark: SparkSession, folder: str, run) -> DataFrame:
     return keys.join(latest, "appid").select("appid", *record_columns("parsed", catalog.DETAIL_FIELDS[1:]))
 
 
-def curate(records: DataFrame) -> DataFrame:
-    """Detail records to the curated layout: tags and languages dropped, languagesAbbs last."""
-    return records.withColumn("languagesAbbs", language_codes("languages")).select(*catalog.CURATED_COLUMNS)
-
-
 @dataclass
 class RefreshPaths:
     keys: str
@@ -93,8 +88,7 @@ class DailyRefresh:
         keys = self.spark.read.parquet(self.paths.keys)
         responses = read_table(self.spark, self.folder, "detail_responses").where(F.col("run_date") == F.lit(self.run))
         latest = latest_valid_per_key(responses.join(keys, "appid", "left_semi"))
-        records = latest.select("appid", *record_columns("parsed", catalog.DETAIL_FIELDS[1:]))
-        records.write.mode("overwrite").json(self.paths.landing)
+        land_records(latest.select("appid", *record_columns("parsed", catalog.DETAIL_FIELDS[1:])), self.paths.landing)
 
     def step_curated(self) -> None:
         if not committed(self.spark, self.paths.curated):

@@ -67,3 +67,14 @@ def test_sanitize_columns_unique(spark):
     df = spark.createDataFrame([(1, 2, 3)], ["a b", "a-b", "A_B"])
     assert sanitize_columns(df).columns == ["a_b", "a_b_2", "A_B_3"]
     assert unique_names(["x", "X", "x"]) == ["x", "X_2", "x_3"]
+
+
+def test_reshape_prefix_select_and_flatten(spark):
+    from sluice.operators.reshape import flatten_struct, prefix_columns, select_by_prefix
+
+    df = spark.createDataFrame([(1, 3, 4)], ["appid", "RPG", "Co-op"])
+    pre = prefix_columns(df, "tag_", key="appid", key_name="tagged_appid")
+    assert pre.columns == ["tagged_appid", "tag_RPG", "tag_Co-op"]
+    assert select_by_prefix(pre, "tag_").columns == ["tag_RPG", "tag_Co-op"]
+    s = spark.createDataFrame([(1, (3, 4))], "appid bigint, t struct<a: int, b: int>")
+    assert flatten_struct(s, "t", ["appid"]).columns == ["appid", "a", "b"]
