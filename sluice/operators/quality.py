@@ -31,6 +31,8 @@ RESULT_COLUMNS = [
 
 @dataclass(frozen=True)
 class Check:
+    """One data-quality rule: its type, column, bounds or value set, required share and note."""
+
     check_type: str
     column: str
     min_value: float | None = None
@@ -43,14 +45,17 @@ class Check:
 
 
 def not_null(column: str, mostly: float = 1.0, note: str | None = None, **kw) -> Check:
+    """Every row is considered; a null value is unexpected."""
     return Check("not_null", column, mostly=mostly, note=note, **kw)
 
 
 def between(column: str, lo: float | None, hi: float | None, mostly: float = 1.0, note: str | None = None, **kw) -> Check:
+    """Non-null values are considered; one that is not a number in [lo, hi] is unexpected."""
     return Check("between", column, min_value=lo, max_value=hi, mostly=mostly, note=note, **kw)
 
 
 def in_set(column: str, values, mostly: float = 1.0, note: str | None = None, **kw) -> Check:
+    """Non-null values are considered; one whose text is not exactly in ``values`` is unexpected."""
     return Check("in_set", column, value_set=tuple(values), mostly=mostly, note=note, **kw)
 
 
@@ -97,6 +102,7 @@ def check_condition(check: Check, df: DataFrame) -> tuple[Column, Column]:
 
 
 def success_of(considered: Column, unexpected: Column, mostly: Column) -> Column:
+    """Passed when nothing was considered or the conforming share reaches ``mostly``."""
     return (considered == 0) | (
         (considered - unexpected).cast("double") / considered.cast("double") >= mostly
     )

@@ -66,6 +66,7 @@ def catalog_key_list(spark: SparkSession, folder: str, run_date=None) -> DataFra
 
 
 def distinct_catalog_keys(spark: SparkSession, folder: str, run) -> DataFrame:
+    """Distinct app ids listed on the valid catalog pages of ``run``, blocked ids removed."""
     pages = _pages(spark, folder)
     return catalog_keys(pages, _blocked(spark, folder), run).select("appid").distinct()
 

@@ -79,10 +79,12 @@ class DailyRefresh:
 
     # -- steps ---------------------------------------------------------------------------------
     def step_keys(self) -> None:
+        """Distinct catalog keys of the run, blocked ids removed."""
         if not committed(self.spark, self.paths.keys):
             distinct_catalog_keys(self.spark, self.folder, self.run).write.mode("overwrite").parquet(self.paths.keys)
 
     def step_landing(self) -> None:
+        """Per key, the latest valid detail response, landed as strict JSON lines."""
         if committed(self.spark, self.paths.landing):
             return  # landed responses are reused, never requested again
         keys = self.spark.read.parquet(self.paths.keys)
@@ -91,6 +93,7 @@ class DailyRefresh:
         land_records(latest.select("appid", *record_columns("parsed", catalog.DETAIL_FIELDS[1:])), self.paths.landing)
 
     def step_curated(self) -> None:
+        """The landed records read back and written as the run's curated Parquet snapshot."""
         if not committed(self.spark, self.paths.curated):
             curate(read_landing(self.spark, self.paths.landing)).write.mode("overwrite").parquet(self.paths.curated)
 
@@ -98,6 +101,7 @@ class DailyRefresh:
         return self.spark.read.parquet(self.paths.curated)
 
     def step_validate(self) -> DataFrame:
+        """The suite on the curated snapshot, stored under the run (a rerun replaces the run's result)."""
         checks = load_suite(read_table(self.spark, self.folder, "check_rules"), self.suite)
         results = validate(self.curated(), checks, suite=self.suite)
         named = results.withColumn("run_date", F.lit(self.run)).withColumn(
@@ -108,6 +112,7 @@ class DailyRefresh:
         return history.read().where(F.col("run_date") == F.lit(self.run))
 
     def step_publish(self, results: DataFrame) -> None:
+        """Replace the serving table with the snapshot if the gate passes; raise ``GateFailed`` otherwise."""
         publish_if_passed(
             results, lambda: self.serving.replace(self.curated(), f"run_date={self.run}", max_width=catalog.SERVING_WIDTH)
         )

@@ -60,6 +60,7 @@ def read_dump(lines: DataFrame, fields=None) -> tuple[DataFrame, DataFrame]:
 
 
 def records_of(norm: DataFrame, fields=None) -> DataFrame:
+    """Accepted lines of a normalised dump as typed records (the strict JSON cannot fail to parse)."""
     fields = list(fields or catalog.DETAIL_FIELDS)
     schema = ", ".join(f"`{n}` {t}" for n, t in fields)
     parsed = F.from_json("record", schema, {"mode": "FAILFAST"})
@@ -69,6 +70,7 @@ def records_of(norm: DataFrame, fields=None) -> DataFrame:
 
 
 def rejects_of(norm: DataFrame) -> DataFrame:
+    """Rejected lines of a normalised dump: the quarantine."""
     return norm.where(F.col("status") == REJECTED).select("line_id", "file_name", "line")
 
 

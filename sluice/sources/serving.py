@@ -37,6 +37,8 @@ def width_violations(df: DataFrame, max_width: int, unit: str = "chars") -> dict
 
 
 class SnapshotTable:
+    """A table replaced whole: one folder per published snapshot and a commit log naming the current one."""
+
     def __init__(self, spark: SparkSession, root: str, columns: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -44,9 +46,11 @@ class SnapshotTable:
         self.commits = f"{self.root}/_commits"
 
     def version_path(self, version: str) -> str:
+        """Folder of one published snapshot."""
         return f"{self.root}/versions/{version}"
 
     def current_version(self) -> str | None:
+        """The version named by the latest commit, or None before the first publish."""
         if not exists(self.spark, self.commits):
             return None
         row = self.spark.read.schema("seq bigint, version string, committed_at timestamp_ntz").json(self.commits).orderBy(
@@ -55,6 +59,7 @@ class SnapshotTable:
         return None if row is None else row["version"]
 
     def read(self) -> DataFrame | None:
+        """The current snapshot, or None before the first publish."""
         v = self.current_version()
         return None if v is None else self.spark.read.parquet(self.version_path(v))
 
@@ -86,29 +91,3 @@ class SnapshotTable:
             return 1
         row = self.spark.read.schema("seq bigint").json(self.commits).agg(F.max("seq")).first()
         return (row[0] or 0) + 1
-
-
-class KeyedChangeTable:
-    """A table kept current by key, where each merge writes only the rows it changes.
-
-    Every merge of a run writes its changed and new rows to the run's own partition (replacing a
-    previous merge of the same run, so repeated merges are no-ops); the current table is the row of
-    the latest run per key. Unchanged or absent keys are not rewritten.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: str = "appid", order: str = "run"):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.order = order
-
-    def changes(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.root) if exists(self.spark, self.root) else None
-
-    def write_run(self, rows: DataFrame) -> None:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.order)
-            .parquet(self.root)
-        )

@@ -22,6 +22,8 @@ DUMP_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
 
 
 class DumpStream:
+    """The lossless dump reader as a restartable stream over files of dump lines."""
+
     def __init__(self, spark: SparkSession, source: tuple[str, dict], out: str, files_per_batch: int = 1):
         self.spark = spark
         self.source = source
@@ -45,6 +47,7 @@ class DumpStream:
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Normalise one micro-batch into its own ``batch=<id>`` partition (a replay overwrites it)."""
         norm = normalize_dump(batch).where(F.col("status") != "blank").withColumn("batch", F.lit(batch_id))
         (
             norm.write.mode("overwrite")
@@ -74,9 +77,11 @@ class DumpStream:
         return self.spark.read.parquet(f"{self.out}/normalized")
 
     def records(self) -> DataFrame:
+        """Accepted records of every processed batch."""
         return records_of(self._normalized())
 
     def quarantine(self) -> DataFrame:
+        """Rejected lines of every processed batch."""
         return rejects_of(self._normalized())
 
 

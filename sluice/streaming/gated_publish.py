@@ -34,6 +34,8 @@ SNAPSHOT_SCHEMA = (
 
 
 class GatedPublish:
+    """Snapshots streamed into staging, checked per run by a stateful aggregate, published while passing."""
+
     def __init__(self, spark: SparkSession, source: tuple[str, dict], rules: DataFrame, out: str,
                  suite: str = catalog.GATE_SUITE, files_per_batch: int = 1):
         self.spark = spark
@@ -59,6 +61,7 @@ class GatedPublish:
         verdicts.write.mode("overwrite").parquet(f"{self.out}/verdicts")
 
     def run(self) -> None:
+        """Process everything available in both queries, then stop."""
         staged = (
             self.rows()
             .writeStream.format("parquet")
@@ -80,9 +83,11 @@ class GatedPublish:
         verdicts.awaitTermination()
 
     def verdicts(self) -> DataFrame:
+        """One row per run and rule with the counts, success and ``published``."""
         return self.spark.read.parquet(f"{self.out}/verdicts")
 
     def published_rows(self) -> DataFrame:
+        """Staged rows of the runs whose verdict currently passes."""
         runs = self.verdicts().where("published").select("run_date").distinct()
         return self.spark.read.parquet(f"{self.out}/staging").join(runs, "run_date", "left_semi")
 
