@@ -6,9 +6,9 @@ same tables and compare the rows.
 
 from __future__ import annotations
 
-from sluice.plans import checks, dumps, history, ingest, merges, refresh, reports, sketches, tagging
+from sluice.plans import checks, dumps, history, ingest, merges, networks, refresh, reports, sketches, tagging
 
-_MODULES = (reports, history, checks, tagging, sketches, ingest, merges, refresh, dumps)
+_MODULES = (reports, history, checks, tagging, sketches, ingest, merges, refresh, dumps, networks)
 
 
 def reference_jobs() -> dict[str, tuple]:
