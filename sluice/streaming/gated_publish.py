@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sluice import catalog
 from sluice.operators.quality import load_suite, validate
+from sluice.plans.sqlparts import suite_counts_sql
 from sluice.session import work_path
 from sluice.sources.fs import stream_source
 from sluice.sources.tables import read_table
@@ -102,3 +103,13 @@ def streaming_gated_publish(spark: SparkSession, folder: str, out: str | None =
     )
     job.run()
     return job.verdicts()
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------------
+
+STREAMING_GATED_PUBLISH_SQL = f"""
+WITH {suite_counts_sql(catalog.GATE_SUITE)}
+SELECT run_date, rule_id, row_count, considered, unexpected, success,
+  bool_and(success) OVER (PARTITION BY run_date) AND row_count > 0 AS published
+FROM suite
+"""
