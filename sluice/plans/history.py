@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from sluice import catalog
 from sluice.functions.numbers import int_from_text
 from sluice.operators.snapshots import app_window, consecutive_pairs, current_catalog, null_safe_differs
-from sluice.plans.common import band_index, history, snapshots
-from sluice.plans.sqlparts import BANDS_SQL, DAILY_HISTORY, LATEST_RUN, daily_history_cte, int_text
+from sluice.plans.common import band_index, distinct_codes, history, language_codes, snapshots
+from sluice.plans.sqlparts import BANDS_SQL, DAILY_HISTORY, LATEST_RUN, codes_sql, daily_history_cte, int_text
 from sluice.sources.tables import latest_runs
 
 
@@ -281,3 +281,24 @@ SELECT appid, CASE WHEN NOT in_a THEN 'added' WHEN NOT in_b THEN 'removed' ELSE
   CASE WHEN in_a AND in_b THEN d ELSE []::VARCHAR[] END AS changed_fields
 FROM j WHERE NOT (in_a AND in_b) OR len(d) > 0
 """
+
+
+def language_support_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and language code: apps of that run supporting it (each app once per code).
+
+    The trend companion of ``games_per_language``, over the daily history rather than one run;
+    blocked apps are not removed, since the blocklist is a fetch-time decision of later runs.
+    """
+    hist = history(spark, folder, ["languages"])
+    return (
+        hist.select("run_date", F.explode(distinct_codes(language_codes())).alias("language"))
+        .groupBy("run_date", "language")
+        .agg(F.count(F.lit(1)).alias("apps"))
+    )
+
+
+LANGUAGE_SUPPORT_TREND_SQL = f"""
+WITH {daily_history_cte(["languages"])},
+c AS (SELECT run_date, unnest({codes_sql()}) AS language FROM daily)
+SELECT run_date, language, count(*)::BIGINT AS apps FROM c GROUP BY run_date, language
+"""
