@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import shared_dir
+
 MAX_ROUNDS = 100
 
 
@@ -46,6 +48,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
 
     Self-loops are dropped; ``nodes`` adds nodes without edges to other nodes (own components).
     """
+    shared_dir(edges.sparkSession)  # rounds are cut with reliable checkpoints
     e = _undirected(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).where(F.col("u") != F.col("v")).checkpoint()
     for _ in range(MAX_ROUNDS):
         before = e

@@ -18,7 +18,7 @@ from sluice.operators.snapshots import latest_per_key, null_safe_differs
 from sluice.plans.common import history, language_codes
 from sluice.plans.history import APP_HISTORY_SCD2_SQL, scd2_from_starts
 from sluice.plans.sqlparts import daily_history_cte, recode_sql
-from sluice.session import work_path
+from sluice.session import shared_dir, work_path
 from sluice.sources.fs import partition_values
 
 
@@ -102,8 +102,9 @@ def scd2_daily_merge(spark: SparkSession, folder: str, root: str | None = None)
     The daily history is checkpointed once, so each merge reads its run's rows from a file rather
     than recomputing the deduplication.
     """
-    hist = history(spark, folder, catalog.TRACKED_COLUMNS).select("appid", "run_date", *catalog.TRACKED_COLUMNS).checkpoint()
     store = Scd2Store(spark, root or work_path(spark, folder, "scd2_history", uuid.uuid4().hex))
+    shared_dir(spark)
+    hist = history(spark, folder, catalog.TRACKED_COLUMNS).select("appid", "run_date", *catalog.TRACKED_COLUMNS).checkpoint()
     for run in _runs(hist):
         store.merge(hist.where(F.col("run_date") == F.lit(run)), run)
     return store.read()
@@ -142,6 +143,7 @@ class UpsertStore:
 
 def serving_table_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge each run of the daily history into a keyed serving table, in run order."""
+    shared_dir(spark)
     hist = history(spark, folder, ["owners", "price", "discount", "languages"]).select(
         "appid", "run_date", "name", "owners", "price", "discount", "ccu", language_codes("languages").alias("languagesAbbs")
     ).checkpoint()
