@@ -73,25 +73,28 @@ class FrequencyTable:
 
 
 def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Ids of consecutive documents, still as plain integers, with the order of blocks."""
+    """Ids of consecutive documents, still as plain integers.
+
+    ``part`` numbers the tasks in the order of documents, ``first`` the ids of a task before a block.
+    """
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(documents: Iterator[tuple[object, bytes]]) -> Iterator[dict]:
-        keys, lengths, held, size, block = [], [], [], 0, 0
+        keys, lengths, held, size, first = [], [], [], 0, 0
         for doc_id, ids in documents:
             keys.append(doc_id)
             lengths.append(len(ids) // 4 + 1)
             held += [ids, end]
             size += lengths[-1]
             if size >= BLOCK:
-                yield {"block": block, "doc_ids": keys, "lengths": lengths, "ids": b"".join(held)}
-                keys, lengths, held, size, block = [], [], [], 0, block + 1
+                yield {"first": first, "doc_ids": keys, "lengths": lengths, "ids": b"".join(held)}
+                keys, lengths, held, size, first = [], [], [], 0, first + size
         if keys:
-            yield {"block": block, "doc_ids": keys, "lengths": lengths, "ids": b"".join(held)}
+            yield {"first": first, "doc_ids": keys, "lengths": lengths, "ids": b"".join(held)}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    made = map_tokens(ordered, tokenizer, rows, f"block int, doc_ids array<{kind}>, lengths array<long>, ids binary")
+    made = map_tokens(ordered, tokenizer, rows, f"first long, doc_ids array<{kind}>, lengths array<long>, ids binary")
     return made.withColumn("part", F.spark_partition_id())
 
 
@@ -147,14 +150,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     blocks, table = spark.read.parquet(f"{path}/blocks"), _shared_table(spark, path)
     size = F.aggregate("lengths", F.lit(0).cast("long"), lambda n, k: n + k)
-    sizes = blocks.select("part", "block", size.alias("n"))
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))  # one row for each task that wrote
+    parts = blocks.groupBy("part").agg(F.sum(size).alias("n"))  # one row for each task that wrote
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    inside = F.coalesce(F.sum("n").over(Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = sizes.withColumn("inside", inside).join(parts.select("part", before.alias("before")), "part").select(
-        "part", "block", (F.col("before") + F.col("inside")).alias("first"))
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    schema = f"part int, block int, doc_id {kind}, offset long, n_tokens long, ids binary"
+    schema = f"part int, doc_id {kind}, offset long, n_tokens long, ids binary"
     decoded = arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,16 +163,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     row = {c: batch.column(c)[k].as_py() for c in batch.schema.names}
                     ids = table.value.decode(sum(row["lengths"]), row["states"], row["words"]).tobytes()
                     if zlib.crc32(ids) != row["checksum"]:
-                        raise ValueError(f"block {row['block']} of part {row['part']} is damaged")
+                        raise ValueError(f"the block at {row['first']} of part {row['part']} is damaged")
                     at = 0
                     for doc_id, n in zip(row["doc_ids"], row["lengths"]):
-                        yield {"part": row["part"], "block": row["block"], "doc_id": doc_id, "offset": at, "n_tokens": n, "ids": ids[4 * at:4 * (at + n)]}
+                        yield {"part": row["part"], "doc_id": doc_id, "offset": row["first"] + at, "n_tokens": n, "ids": ids[4 * at:4 * (at + n)]}
                         at += n
 
         yield from in_batches(rows(), decoded)
 
-    return blocks.mapInArrow(decode, schema).join(starts, ["part", "block"]).select(
-        "doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    return blocks.mapInArrow(decode, schema).join(F.broadcast(parts.select("part", before.alias("before"))), "part").select(
+        "doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
 def token_file_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
