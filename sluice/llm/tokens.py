@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 REMEMBERED = 1_000_000
 _ODD_SPACE = re.compile(r"\s | \s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Words of Latin letters; U+0130 is left out, as its lower case is two characters.
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u024f]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,13 +40,34 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.marks = {mark: self._encode(mark) for mark in ".,"}
+        self.forms: dict[str, str] = {}
+        self.before = self._form(" a").removesuffix(self._form("a"))
 
     def _encode(self, part: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids).tobytes()
 
+    def _form(self, text: str) -> str:
+        """What the tokenizer's model gets to see of a single word."""
+        normalizer = self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
+
+    def _encode_latin(self, word: str) -> bytes:
+        """A word of Latin letters is one word to the tokenizer, and each letter has its own form.
+
+        Knowing the forms saves the steps before the model, which take most of the time.
+        """
+        forms = self.forms
+        for letter in word:
+            if letter not in forms:
+                forms[letter] = self._form(letter)
+        form = self.before + "".join(map(forms.__getitem__, word))
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(form)]).tobytes()
+
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in self.marks and word[-2:-1].lower().isalpha():
             ids = self[word[:-1]] + self.marks[word[-1]]
+        elif _LATIN.fullmatch(word):
+            ids = self._encode_latin(word)
         else:
             ids = self._encode(" " + word)
         self[word] = ids
