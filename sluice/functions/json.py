@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
+_END = "~end~"
 
 STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 RELAXED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "true"}
@@ -42,6 +43,15 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def is_single_value(c: Column, options: dict | None = None) -> Column:
+    """True when a text is one JSON value and nothing follows it; parsing alone stops after the first.
+
+    The text is read as the first item of a list that ends in a marker: only then are there two items.
+    """
+    items = F.from_json(F.concat(F.lit("["), c, F.lit(f',"{_END}"]')), "array<string>", options or STRICT)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, 1) == _END), F.lit(False))
+
+
 def typed_field(parsed: Column, name: str, data_type: str) -> Column:
     """One field of a text-parsed struct, cast to its target type (text that does not fit gives null)."""
     v = parsed[name]

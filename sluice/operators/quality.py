@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from sluice.functions.numbers import as_number
 
-MAX_RULES = 1000
 RESULT_COLUMNS = [
     "suite", "rule_id", "check", "column_name", "row_count", "considered", "unexpected", "mostly", "success", "note",
 ]
@@ -64,11 +63,8 @@ def load_suite(rules: DataFrame, suite: str) -> list[Check]:
     rows = (
         rules.where(F.col("suite_name") == suite)
         .orderBy("rule_id")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"suite {suite!r} has more than {MAX_RULES} rules")
     return [
         Check(
             r["check_type"], r["column_name"], r["min_value"], r["max_value"],

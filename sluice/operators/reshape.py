@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,16 @@ def sanitize_name(name: str) -> str:
 
 
 def unique_names(names: list[str]) -> list[str]:
-    """Make names unique ignoring case: later duplicates get ``_2``, ``_3``, ... in given order."""
-    seen: dict[str, int] = {}
+    """Make names unique ignoring case: later duplicates get the next free of ``_2``, ``_3``, ..."""
+    taken = {n.lower() for n in names}
+    seen: set[str] = set()
     out = []
-    for n in names:
-        k = n.lower()
-        seen[k] = seen.get(k, 0) + 1
-        out.append(n if seen[k] == 1 else f"{n}_{seen[k]}")
+    for name in names:
+        if name.lower() in seen:
+            name = next(new for k in count(2) if (new := f"{name}_{k}").lower() not in taken)
+            taken.add(name.lower())
+        seen.add(name.lower())
+        out.append(name)
     return out
 
 

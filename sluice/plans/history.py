@@ -168,7 +168,7 @@ def catalog_growth_per_run(spark: SparkSession, folder: str) -> DataFrame:
         "appid", "run_date",
         F.lag("run_date").over(w).isNull().alias("is_new"),
         F.lead("run_date").over(w).alias("app_next"),
-    ).join(F.broadcast(runs), "run_date")
+    ).join(runs, "run_date")
     # each presence counts toward its own run; a presence not followed at the next run counts as
     # gone at that next run: one aggregate over both kinds of event
     gone = F.col("next_run").isNotNull() & (F.col("app_next").isNull() | (F.col("app_next") != F.col("next_run")))

@@ -149,7 +149,7 @@ def daily_catalog_refresh(spark: SparkSession, folder: str, run_date=None, root:
     job = DailyRefresh(spark, folder, run_date, root or work_path(spark, folder, "daily_refresh", uuid.uuid4().hex))
     try:
         job.run_all()
-    except GateFailed:
+    except (GateFailed, WidthViolation):
         pass
     return job.curated()
 
@@ -164,11 +164,11 @@ def refresh_restart_after_stop(spark: SparkSession, folder: str, run_date=None,
     for step in STEPS:
         try:
             job.run_all(stop_after=step)
-        except (StopAfter, GateFailed):
+        except (StopAfter, GateFailed, WidthViolation):
             pass
     try:
         job.run_all()
-    except GateFailed:
+    except (GateFailed, WidthViolation):
         pass
     return job.curated()
 

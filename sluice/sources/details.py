@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice import catalog
-from sluice.functions.json import is_object, parse_object, typed_field
+from sluice.functions.json import is_object, is_single_value, parse_object, typed_field
 
 DETAIL_NAMES = [n for n, _ in catalog.DETAIL_FIELDS]
 
@@ -15,7 +15,7 @@ def with_parsed_body(responses: DataFrame) -> DataFrame:
     """Add ``parsed`` (text fields of the body) and ``valid`` (status 200 and a JSON object body)."""
     parsed = parse_object(F.col("body"), DETAIL_NAMES)
     return responses.withColumn("parsed", parsed).withColumn(
-        "valid", F.coalesce((F.col("http_status") == 200) & is_object(F.col("parsed")), F.lit(False))
+        "valid", F.coalesce((F.col("http_status") == 200) & is_object(F.col("parsed")) & is_single_value(F.col("body")), F.lit(False))
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice import catalog
-from sluice.functions.json import CORRUPT, RELAXED
+from sluice.functions.json import CORRUPT, RELAXED, is_single_value
 from sluice.sources import records as _records
 from sluice.sources.records import ACCEPTED, REJECTED
 
@@ -104,5 +104,6 @@ def read_dump_relaxed(lines: DataFrame, fields=None) -> DataFrame:
     parsed = F.from_json(text, ddl, RELAXED)
     kept = lines.select(parsed.alias("r")).where(
         F.col("r").isNotNull() & F.col(f"r.{CORRUPT}").isNull() & F.ltrim(F.col("line")).startswith("{")
+        & is_single_value(text, RELAXED)
     )
     return kept.select(*[F.col(f"r.{n}").alias(n) for n, t in fields if not t.startswith("map<")])

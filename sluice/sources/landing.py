@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice import catalog
 from sluice.functions.json import CORRUPT
@@ -10,7 +11,8 @@ from sluice.functions.json import CORRUPT
 
 def land_bodies(bodies: DataFrame, path: str) -> None:
     """Write each ``body`` (already a JSON object) as one line of text under ``path``, replacing it."""
-    bodies.write.mode("overwrite").text(path)
+    lines = F.regexp_replace("body", r"[\r\n]+", " ")  # in valid JSON they stand only between tokens
+    bodies.withColumn("body", lines).write.mode("overwrite").text(path)
 
 
 def land_records(records: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice import catalog
-from sluice.functions.json import text_struct_ddl
+from sluice.functions.json import is_single_value, text_struct_ddl
 from sluice.operators.keys import exclude_keys
 
 _RECORD_DDL = text_struct_ddl([n for n, _ in catalog.CATALOG_FIELDS], with_corrupt=False)
@@ -19,9 +19,9 @@ _PAGE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``records``: the body as ``map<record_key, struct<text fields>>``, null when invalid."""
-    parsed = F.from_json(F.col("body"), f"map<string, struct<{_RECORD_DDL}>>", _PAGE_OPTIONS)
-    return pages.withColumn("records", F.when(F.col("http_status") == 200, parsed))
+    """Add ``records``: the body as ``map<record_key, record as text>``, null when invalid."""
+    parsed = F.from_json(F.col("body"), "map<string, string>", _PAGE_OPTIONS)
+    return pages.withColumn("records", F.when((F.col("http_status") == 200) & is_single_value(F.col("body")), parsed))
 
 
 def page_errors(pages: DataFrame) -> DataFrame:
@@ -36,14 +36,16 @@ def page_errors(pages: DataFrame) -> DataFrame:
 def unnest_pages(pages: DataFrame, fields: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per record of every valid page; record fields typed by name, null when absent.
 
+    A value that is not an object is no record and costs no other one.
+
     Repeats across pages or landings stay. Numbers arrive as text and are cast with ``try_cast``,
     so a mistyped field gives null rather than dropping the record.
     """
     fields = fields or catalog.CATALOG_FIELDS
     exploded = parse_pages(pages).select(
         "page_fetch_id", "run_date", "page_no", "fetched_at",
-        F.explode("records").alias("record_key", "rec"),
-    )
+        F.explode("records").alias("record_key", "value"),
+    ).where(F.col("value").startswith("{")).withColumn("rec", F.from_json("value", _RECORD_DDL, _PAGE_OPTIONS))
     typed = [
         (F.col("rec")[n] if t == "string" else F.col("rec")[n].try_cast(t)).alias(n) for n, t in fields
     ]

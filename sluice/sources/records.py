@@ -58,7 +58,7 @@ def decode_line(line: str):
         text = text[:-1]
     try:
         obj = json.loads(text)
-    except ValueError:
+    except (ValueError, RecursionError):
         try:
             obj = ast.literal_eval(text.strip())
         except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
@@ -110,6 +110,10 @@ def normalize_line(line: str, fields: list[tuple[str, str]], text_or_number: fro
     except TypeError:
         return REJECTED, None, None
     kinds = [(str(k), value_kind(v)) for k, v in obj.items()]
+    try:
+        "".join(k for k, _ in kinds).encode()
+    except UnicodeEncodeError:  # half a surrogate pair cannot be stored
+        return REJECTED, None, None
     return ACCEPTED, json.dumps(out, ensure_ascii=True), kinds
 
 

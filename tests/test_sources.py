@@ -59,3 +59,32 @@ def test_detail_outcomes(spark):
     assert latest == {1: 3}
     valid = {r["request_id"]: r["valid"] for r in with_parsed_body(resp).collect()}
     assert valid == {1: False, 2: True, 3: True, 4: False, 5: False, 6: True}
+
+
+def test_text_after_the_json_value_is_not_valid(spark):
+    from sluice.functions.json import is_single_value
+    from sluice.sources.pages import unnest_pages
+
+    cases = {'{"appid":1}': True, ' {"a":"]"} \n': True, '{"appid":1} xyz': False, '{"appid":1}}': False, '{"a":1}{"a":2}': False, '{"a":1},{"a":2}': False, '{"a":': False}
+    df = spark.createDataFrame([(k,) for k in cases], "body string")
+    assert {r[0]: r[1] for r in df.select("body", is_single_value(df["body"])).collect()} == cases
+    page = (1, dt.date(2024, 3, 1), 0, dt.datetime(2024, 3, 1), 200, '{"1":{"appid":1},"2":"oops","3":{"appid":3}}', None)
+    pages = spark.createDataFrame([page], "page_fetch_id long, run_date date, page_no int, fetched_at timestamp, http_status int, body string, error string")
+    assert sorted(r["appid"] for r in unnest_pages(pages).collect()) == [1, 3]
+
+
+def test_names_stay_unique_beside_numbered_names(spark):
+    from sluice.operators.reshape import unique_names
+    from sluice.operators.tags import tag_column_names
+
+    assert unique_names(["a_b", "A_b", "a_b_2"]) == ["a_b", "A_b_3", "a_b_2"]
+    tags = spark.createDataFrame([({"a b": 1, "a-b": 2, "a_b_2": 3},)], "tags map<string,bigint>")
+    names = [r["column_name"] for r in tag_column_names(tags).collect()]
+    assert len({n.lower() for n in names}) == 3
+
+
+def test_number_text_has_no_line_break(spark):
+    from sluice.functions.numbers import decimal_from_text
+
+    df = spark.createDataFrame([("20\n",), ("20",)], "v string")
+    assert [r[0] for r in df.select(decimal_from_text("v")).collect()] == [None, 20.0]
