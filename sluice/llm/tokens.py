@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -14,10 +15,13 @@ from pyspark.sql.types import StructType
 
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
-_ODD_SPACE = re.compile(r"\s | \s")
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-# Words of Latin letters; U+0130 is left out, as its lower case is two characters.
-_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u024f]+")
+_SPACES = re.compile(r"\s\s")
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n\S)")
+# Letters of Latin scripts; U+0130 is left out, as its lower case is two characters.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, [*range(0xC0, 0x130), *range(0x131, 0x250)])))
+_LATIN = re.compile(f"[{_LETTERS}]+")
+#: Signs that end a word; an apostrophe may begin a token with the letters after it.
+_MARKS = string.punctuation.replace("'", "")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,10 +32,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordEncoder(dict):
     """Encodes texts word by word and remembers words, which repeat far more often than texts.
 
-    The tokenizer has to begin a new token at every single space between two other characters, and
-    at a stop or comma after a letter, as byte-level and word-end BPE tokenizers do; then the ids
-    of a text are those of its words in turn, each with the space before it. Strings of special
-    tokens are treated as the tokenizer treats them in a whole text.
+    The tokenizer has to begin a new token at every single space or line break between two other
+    characters, and at punctuation after a letter, as byte-level and word-end BPE tokenizers do;
+    then the ids of a text are those of its words in turn, each with the space or line break before
+    it. A word that begins a line is kept with its line break, any other without its space. Strings
+    of special tokens are treated as the tokenizer treats them in a whole text.
     """
 
     def __init__(self, definition: str):
@@ -39,9 +44,10 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.marks = {mark: self._encode(mark) for mark in ".,"}
-        self.forms: dict[str, str] = {}
+        self.marks: dict[str, bytes] = {}
+        self.forms = {ord(letter): self._form(letter) for letter in _LETTERS}
         self.before = self._form(" a").removesuffix(self._form("a"))
+        self.line_break = self._encode("\na").removesuffix(self._encode("a"))
 
     def _encode(self, part: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids).tobytes()
@@ -51,25 +57,30 @@ class WordEncoder(dict):
         normalizer = self.tokenizer.normalizer
         return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
 
-    def _encode_latin(self, word: str) -> bytes:
+    def _encode_latin(self, word: str, before: str) -> bytes:
         """A word of Latin letters is one word to the tokenizer, and each letter has its own form.
 
         Knowing the forms saves the steps before the model, which take most of the time.
         """
-        forms = self.forms
-        for letter in word:
-            if letter not in forms:
-                forms[letter] = self._form(letter)
-        form = self.before + "".join(map(forms.__getitem__, word))
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(form)]).tobytes()
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(before + word.translate(self.forms))]).tobytes()
+
+    def _encode_marks(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self._encode(marks)
+        return self.marks[marks]
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in self.marks and word[-2:-1].lower().isalpha():
-            ids = self[word[:-1]] + self.marks[word[-1]]
+        stem = word.rstrip(_MARKS)
+        if stem != word and stem.removeprefix("\n").lower().isalpha():
+            ids = self[stem] + self._encode_marks(word[len(stem):])
         elif _LATIN.fullmatch(word):
-            ids = self._encode_latin(word)
-        else:
+            ids = self._encode_latin(word, self.before)
+        elif word[:1] != "\n":
             ids = self._encode(" " + word)
+        elif _LATIN.fullmatch(word, 1):
+            ids = self.line_break + self._encode_latin(word[1:], "")
+        else:
+            ids = self._encode(word)
         self[word] = ids
         return ids
 
@@ -77,10 +88,11 @@ class WordEncoder(dict):
         """The ids as little-endian unsigned 32-bit integers; none for null and empty texts."""
         if not text:
             return b""
-        first, *rest = _SINGLE_SPACE.split(text) if _ODD_SPACE.search(text) else text.split(" ")
+        first, *rest = _BETWEEN_WORDS.split(text) if _SPACES.search(text) else text.replace("\n", " \n").split(" ")
         ids = b"".join([self._encode(first), *map(self.__getitem__, rest)])
         if len(self) > REMEMBERED:
             self.clear()
+            self.marks.clear()
         return ids
 
 

@@ -20,7 +20,7 @@ def test_words_encode_as_whole_texts(name):
     with open(tokenizer_file(name), encoding="utf-8") as file:
         encode = WordEncoder(file.read())
     rng = random.Random(3)
-    marks = [" ", "  ", "\n", "\t", "a", "B", "é", "1", ".", ",", "'s", "'S", "<|endoftext|>", "\xa0", "\x1c", "́", "Σ", "İ", "漢", "😀", "​", "x y"]
+    marks = [" ", "  ", "\n", "\n\n", "\r\n", "\t", "###", "<|", "Word", "a", "B", "é", "1", ".", ",", "'s", "'S", "<|endoftext|>", "\xa0", "\x1c", "́", "Σ", "İ", "漢", "😀", "​", "x y"]
     for _ in range(3000):
         text = "".join(rng.choices(marks, k=rng.randrange(14)))
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
