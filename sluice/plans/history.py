@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice import catalog
 from sluice.functions.numbers import int_from_text
-from sluice.operators.snapshots import app_window, consecutive_pairs, current_catalog, null_safe_differs
+from sluice.operators.snapshots import app_window, consecutive_pairs, current_catalog, null_safe_differs, snapshot_order
 from sluice.plans.common import band_index, distinct_codes, history, language_codes, snapshots
 from sluice.plans.sqlparts import BANDS_SQL, DAILY_HISTORY, LATEST_RUN, codes_sql, daily_history_cte, int_text
 from sluice.sources.tables import latest_runs
@@ -123,6 +123,55 @@ def discount_episodes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def discount_player_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether sales bring players: mean players during each discount period and in the week before.
+
+    Days on sale do not count towards the week before. ``owners_before`` and ``owners_after`` are
+    the owner bands of the last row before the period and of its last day.
+    """
+    d = int_from_text("discount")
+    daily = history(spark, folder, ["discount", "owners"]).withColumn("d", d).withColumn("sale", F.coalesce(d.between(1, 100), F.lit(False)))
+    week = Window.partitionBy("appid").orderBy(F.unix_date("run_date")).rangeBetween(-7, -1)
+    sales = daily.select(
+        "appid", "run_date", "ccu", "owners", "d", "sale",
+        F.avg(F.when(~F.col("sale"), F.col("ccu"))).over(week).alias("before"),
+        F.lag("owners").over(app_window()).alias("last_owners"),
+    ).where("sale")
+    island = F.date_sub(F.col("run_date"), F.row_number().over(app_window()).cast("int"))
+    periods = sales.withColumn("_island", island).groupBy("appid", "_island").agg(
+        F.min("run_date").alias("start_date"), F.max("run_date").alias("end_date"), F.max("d").cast("int").alias("max_discount"),
+        F.min_by("before", "run_date").alias("before_ccu"), F.avg("ccu").alias("during_ccu"),
+        F.min_by("last_owners", "run_date").alias("owners_before"), F.max_by("owners", "run_date").alias("owners_after"),
+    )
+    return periods.select(
+        "appid", "start_date", "end_date", "max_discount", "before_ccu", "during_ccu",
+        F.try_divide("during_ccu", "before_ccu").alias("lift"), "owners_before", "owners_after",
+    )
+
+
+def late_restatement_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """How late arrivals change a run: its apps and players as known when its day ended, and now.
+
+    Both states come from one aggregate over the raw rows; repeated rows change nothing.
+    """
+    values = ["owners", "price", "discount", "ccu"]
+    keys = ["appid", "run_date"]
+    snaps = snapshots(spark, folder).select(*keys, "name", "fetched_at", "ccu", "owners", "price", "discount").where("appid is not null")
+    order = F.struct(*snapshot_order(snaps, keys))
+    in_time = F.col("fetched_at") < F.date_add("run_date", 1).cast("timestamp_ntz")
+    states = snaps.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.when(in_time, order)).alias("first"), F.max_by(F.struct(*values), order).alias("final")
+    )
+    known = F.col("first").isNotNull()
+    return states.groupBy("run_date").agg(
+        F.count_if(known).alias("apps_first"), F.count(F.lit(1)).alias("apps_final"),
+        F.coalesce(F.sum("first.ccu"), F.lit(0)).cast("long").alias("ccu_first"),
+        F.coalesce(F.sum("final.ccu"), F.lit(0)).cast("long").alias("ccu_final"),
+        F.count_if(~known).alias("added"),
+        F.count_if(known & null_safe_differs(F.col("first"), F.col("final"))).alias("revised"),
+    )
+
+
 def snapshot_diff_between_runs(spark: SparkSession, folder: str, run_a=None, run_b=None) -> DataFrame:
     """Apps added, removed or changed between two runs (default: the two latest runs)."""
     snaps = snapshots(spark, folder)
@@ -253,6 +302,35 @@ SELECT appid, min(run_date) AS start_date, max(run_date) AS end_date, count(*)::
 FROM k GROUP BY appid, island
 """
 
+DISCOUNT_PLAYER_LIFT_SQL = f"""
+WITH {daily_history_cte(["discount", "owners"])},
+d AS (SELECT appid, run_date, ccu, owners, {int_text('discount')} AS d FROM daily),
+k AS (SELECT *, run_date - CAST(row_number() OVER (PARTITION BY appid ORDER BY run_date) AS INTEGER) AS island
+      FROM d WHERE d BETWEEN 1 AND 100),
+e AS (SELECT appid, min(run_date) AS start_date, max(run_date) AS end_date, max(d)::INTEGER AS max_discount, avg(ccu) AS during_ccu
+      FROM k GROUP BY appid, island),
+b AS (SELECT e.appid, e.start_date, avg(d.ccu) AS before_ccu FROM e JOIN d ON d.appid = e.appid
+        AND d.run_date >= e.start_date - 7 AND d.run_date < e.start_date AND (d.d BETWEEN 1 AND 100) IS NOT TRUE GROUP BY ALL),
+o AS (SELECT e.appid, e.start_date, arg_max_null(d.owners, d.run_date) AS owners_before
+      FROM e JOIN d ON d.appid = e.appid AND d.run_date < e.start_date GROUP BY ALL)
+SELECT e.appid, e.start_date, e.end_date, max_discount, before_ccu, during_ccu,
+  during_ccu / nullif(before_ccu, 0) AS lift, owners_before, d.owners AS owners_after
+FROM e LEFT JOIN b USING (appid, start_date) LEFT JOIN o USING (appid, start_date)
+JOIN d ON d.appid = e.appid AND d.run_date = e.end_date
+"""
+
+_RESTATED = ["owners", "price", "discount"]
+LATE_RESTATEMENT_PER_RUN_SQL = f"""
+WITH {daily_history_cte(_RESTATED)},
+{daily_history_cte(_RESTATED, "first_state", "fetched_at < CAST(run_date + 1 AS TIMESTAMP)")}
+SELECT d.run_date, count(f.appid)::BIGINT AS apps_first, count(*)::BIGINT AS apps_final,
+  coalesce(sum(f.ccu), 0)::BIGINT AS ccu_first, coalesce(sum(d.ccu), 0)::BIGINT AS ccu_final,
+  (count(*) - count(f.appid))::BIGINT AS added,
+  count(*) FILTER (f.appid IS NOT NULL AND (f.owners IS DISTINCT FROM d.owners OR f.price IS DISTINCT FROM d.price
+    OR f.discount IS DISTINCT FROM d.discount OR f.ccu IS DISTINCT FROM d.ccu))::BIGINT AS revised
+FROM daily d LEFT JOIN first_state f ON f.appid = d.appid AND f.run_date = d.run_date GROUP BY d.run_date
+"""
+
 CATALOG_GROWTH_PER_RUN_SQL = """
 WITH p AS (SELECT DISTINCT appid, run_date FROM app_snapshots WHERE appid IS NOT NULL),
 runs AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev FROM (SELECT DISTINCT run_date FROM p)),

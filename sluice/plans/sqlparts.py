@@ -70,14 +70,14 @@ def _tie_break(columns: list[str]) -> str:
     return ", ".join(order)
 
 
-def daily_history_cte(columns: list[str]) -> str:
-    """``daily``: one row per app and run, ties beyond fetch time, players and name decided by the
+def daily_history_cte(columns: list[str], name: str = "daily", rows: str = "TRUE") -> str:
+    """``daily``: one row per app and run, chosen among ``rows``, ties beyond fetch time, players and name decided by the
     listed columns in table order (what a job reading only those columns does)."""
     return f"""
-daily AS (
+{name} AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT s.*, row_number() OVER (PARTITION BY appid, run_date ORDER BY {_tie_break(columns)}) AS _rn
-    FROM app_snapshots s WHERE appid IS NOT NULL)
+    FROM app_snapshots s WHERE appid IS NOT NULL AND {rows})
   WHERE _rn = 1)"""
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import os
 from pathlib import Path
 
@@ -33,24 +35,29 @@ def test_upsert_keeps_latest_row_per_app(spark, scratch):
         assert got[r["appid"]]["last_run_date"] == r["d"]
 
 
-def test_discount_episodes_break_on_gaps(spark):
-    # made-up daily rows: discounted on 1-2, 4 (gap on 3), and 6-7 with a non-discounted day between
-    import datetime as dt
-
-    rows = [(1, dt.date(2024, 3, d), disc) for d, disc in [(1, "10"), (2, " 20"), (4, "5"), (5, "0"), (6, "100"), (7, "50"), (8, "150")]]
-    df = spark.createDataFrame(rows, "appid bigint, run_date date, discount string")
-    from sluice.functions.numbers import int_from_text
-    from sluice.operators.snapshots import app_window
-
-    d = df.select("appid", "run_date", int_from_text("discount").alias("d")).where("d BETWEEN 1 AND 100")
-    island = F.date_sub("run_date", F.row_number().over(app_window()).cast("int"))
-    eps = sorted(
-        (r["s"].day, r["e"].day, r["n"], r["m"])
-        for r in d.withColumn("i", island).groupBy("appid", "i").agg(
-            F.min("run_date").alias("s"), F.max("run_date").alias("e"), F.count("*").alias("n"), F.max("d").alias("m")
-        ).collect()
-    )
-    assert eps == [(1, 2, 2, 20), (4, 4, 1, 5), (6, 7, 2, 100)]
+def made_up_days(spark, folder, rows):
+    """``app_snapshots`` of one invented app: day of March, hours after midnight, discount, ccu, owners."""
+    snaps = [
+        (1, dt.date(2024, 3, d), dt.datetime(2024, 3, d) + dt.timedelta(hours=h), "game", discount, ccu, owners, "999")
+        for d, h, discount, ccu, owners in rows
+    ]
+    schema = "appid bigint, run_date date, fetched_at timestamp_ntz, name string, discount string, ccu bigint, owners string, price string"
+    spark.createDataFrame(snaps, schema).write.parquet(f"{folder}/app_snapshots.parquet")
+
+
+def test_discounts_break_on_gaps_and_compare_with_the_week_before(spark, scratch):
+    days = [(1, 1, "10", 4, "a"), (2, 1, " 20", 8, None), (4, 1, "5", 3, "b"), (5, 1, "0", 2, "c"), (6, 1, "100", 5, "d"), (7, 1, "50", 6, "e"), (8, 1, "150", 9, "f")]
+    made_up_days(spark, scratch, days)
+    episodes = history.discount_episodes(spark, scratch).collect()
+    assert sorted((r["start_date"].day, r["end_date"].day, r["days"], r["max_discount"]) for r in episodes) == [(1, 2, 2, 20), (4, 4, 1, 5), (6, 7, 2, 100)]
+    lifts = history.discount_player_lift(spark, scratch).orderBy("start_date").drop("appid", "start_date", "end_date", "max_discount")
+    assert [tuple(r) for r in lifts.collect()] == [(None, 6.0, None, None, None), (None, 3.0, None, None, "b"), (2.0, 5.5, 2.75, "c", "e")]
+
+
+def test_late_rows_restate_a_run(spark, scratch):
+    made_up_days(spark, scratch, [(1, 1, "0", 4, "a"), (1, 24, "0", 5, "a"), (2, 23, "0", 7, None), (2, 30, "0", 7, None), (3, 24, "0", None, "a")])
+    got = history.late_restatement_per_run(spark, scratch).orderBy("run_date").drop("run_date").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 4, 5, 0, 1), (1, 1, 7, 7, 0, 0), (0, 1, 0, 0, 1, 0)]
 
 
 def test_pairs_skip_missing_days_without_breaking(spark):
