@@ -113,9 +113,13 @@ class DailyRefresh:
 
     def step_publish(self, results: DataFrame) -> None:
         """Replace the serving table with the snapshot if the gate passes; raise ``GateFailed`` otherwise."""
-        publish_if_passed(
-            results, lambda: self.serving.replace(self.curated(), f"run_date={self.run}", max_width=catalog.SERVING_WIDTH)
-        )
+        version = f"run_date={self.run}"
+
+        def publish() -> None:
+            if self.serving.current_version() != version:
+                self.serving.replace(self.curated(), version, max_width=catalog.SERVING_WIDTH)
+
+        publish_if_passed(results, publish)
 
     # -- driver ----------------------------------------------------------------------------------
     def run_all(self, stop_after: str | None = None) -> DataFrame:

@@ -10,12 +10,15 @@ the whole load before anything is written, and nothing is ever cut short.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sluice.sources.fs import committed, exists
+from sluice.sources.fs import exists
+
+_COMMIT = "seq bigint, version string, folder string, committed_at timestamp_ntz"
 
 
 class WidthViolation(ValueError):
@@ -45,26 +48,23 @@ class SnapshotTable:
         self.columns = columns
         self.commits = f"{self.root}/_commits"
 
-    def version_path(self, version: str) -> str:
-        """Folder of one published snapshot."""
-        return f"{self.root}/versions/{version}"
+    def _latest_commit(self) -> Row | None:
+        if not exists(self.spark, self.commits):
+            return None
+        return self.spark.read.schema(_COMMIT).json(self.commits).orderBy(F.col("seq").desc()).first()
 
     def current_version(self) -> str | None:
         """The version named by the latest commit, or None before the first publish."""
-        if not exists(self.spark, self.commits):
-            return None
-        row = self.spark.read.schema("seq bigint, version string, committed_at timestamp_ntz").json(self.commits).orderBy(
-            F.col("seq").desc()
-        ).first()
-        return None if row is None else row["version"]
+        commit = self._latest_commit()
+        return commit and commit["version"]
 
     def read(self) -> DataFrame | None:
         """The current snapshot, or None before the first publish."""
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(self.version_path(v))
+        commit = self._latest_commit()
+        return commit and self.spark.read.parquet(f"{self.root}/versions/{commit['folder']}")
 
     def replace(self, df: DataFrame, version: str, max_width: int | None = None, unit: str = "chars") -> None:
-        """Publish ``df`` as the whole table under ``version`` (idempotent for the same version).
+        """Publish ``df`` as the whole table under ``version``; loading a version again replaces its rows.
 
         Columns are matched by name to the table's columns; with ``max_width`` any wider text value
         refuses the whole load before anything is written.
@@ -75,19 +75,8 @@ class SnapshotTable:
             bad = width_violations(df, max_width, unit)
             if bad:
                 raise WidthViolation(f"values wider than {max_width} {unit}: {bad}")
-        path = self.version_path(version)
-        if not committed(self.spark, path):
-            df.write.mode("overwrite").parquet(path)
-        if self.current_version() == version:
-            return
-        seq = self._next_seq()
-        commit = self.spark.createDataFrame(
-            [(seq, version, dt.datetime.now())], "seq bigint, version string, committed_at timestamp_ntz"
-        )
+        folder = f"{version}-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/versions/{folder}")
+        before = self._latest_commit()
+        commit = self.spark.createDataFrame([(before["seq"] + 1 if before else 1, version, folder, dt.datetime.now())], _COMMIT)
         commit.coalesce(1).write.mode("append").json(self.commits)
-
-    def _next_seq(self) -> int:
-        if not exists(self.spark, self.commits):
-            return 1
-        row = self.spark.read.schema("seq bigint").json(self.commits).agg(F.max("seq")).first()
-        return (row[0] or 0) + 1

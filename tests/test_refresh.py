@@ -117,3 +117,10 @@ def test_empty_snapshot_is_refused(spark, scratch):
     with pytest.raises(GateFailed):
         job.run_all()
     assert job.serving.current_version() is None
+
+
+def test_loading_a_version_again_replaces_its_rows(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/table")
+    for name in ("first", "corrected"):
+        table.replace(spark.createDataFrame([(1, name)], "appid bigint, name string"), "run_date=2024-03-17")
+        assert rows(table.read()) == [(1, name)]
