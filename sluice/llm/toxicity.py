@@ -28,7 +28,7 @@ THRESHOLD = 0.3
 _PLACES, _DECAY = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)], 0.6
 _BITS = 6
 #: Words whose scores a worker remembers.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 
 # Letters have codes of their own, bytes beyond ASCII share the others; 0 stands at a word's ends.
 _CODES = np.array([0 if c < 0x61 else c - 0x60 if c <= 0x7A else 27 + c % 37 for c in range(256)], np.int64)
@@ -116,8 +116,8 @@ class ToxicityModel:
         if len(known) > _REMEMBERED:
             known.clear()
         new = list({w for words in texts for w in words if w not in known})
-        for k in range(0, len(new), 20_000):
-            some = new[k:k + 20_000]
+        for k in range(0, len(new), 4_000):
+            some = new[k:k + 4_000]
             known.update(zip(some, self.word_scores(some).tolist()))
         return np.array([max(map(known.__getitem__, words), default=self.bias) for words in texts])
 
@@ -207,6 +207,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(np.concatenate(scores) if scores else [], pa.float64())], names=[*batch.schema.names, "toxicity"]
             )
+        shared.value.known.clear()  # the worker lives on and does other work
 
     return docs.mapInArrow(run, docs.withColumn("toxicity", F.lit(0.0)).schema)
 
