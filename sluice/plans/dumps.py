@@ -15,12 +15,12 @@ from sluice.sources.landing import read_landing
 from sluice.sources.tables import read_table, resolve_run
 
 
-def _ingest_dump(spark: SparkSession, folder: str, out: str | None) -> str:
+def _ingest_dump(spark: SparkSession, folder: str, out: str | None) -> DataFrame:
     """Normalise every dump line once and store it (records and quarantine are partitions of one write)."""
     target = out or work_path(spark, folder, "lossless_dump_ingest")
     norm = normalize_dump(read_table(spark, folder, "dump_lines"))
     norm.where(F.col("status") != "blank").write.mode("overwrite").partitionBy("status").parquet(target)
-    return target
+    return spark.read.schema(norm.schema).parquet(target)
 
 
 def lossless_dump_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -28,12 +28,12 @@ def lossless_dump_ingest(spark: SparkSession, folder: str, out: str | None = Non
 
     The Python parse runs once per line; records and quarantine are read back from the stored output.
     """
-    return records_of(spark.read.parquet(_ingest_dump(spark, folder, out)))
+    return records_of(_ingest_dump(spark, folder, out))
 
 
 def dump_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The quarantine of the lossless ingest: rejected lines with their id and file."""
-    return rejects_of(spark.read.parquet(_ingest_dump(spark, folder, out)))
+    return rejects_of(_ingest_dump(spark, folder, out))
 
 
 def dump_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
