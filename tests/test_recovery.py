@@ -10,7 +10,7 @@ RUN, EARLIER = dt.date(2024, 3, 17), dt.date(2024, 3, 1)
 RESPONSE = "request_id bigint, run_date date, appid bigint, requested_at timestamp_ntz, http_status int, body string"
 SNAPSHOT = (
     "appid bigint, run_date date, fetched_at timestamp_ntz, name string, owners string, price string, discount string, "
-    "ccu bigint, languages string, genre string, tags map<string, bigint>"
+    "ccu bigint, languages string, genre string, tags map<string, bigint>, publisher string"
 )
 
 
@@ -32,7 +32,7 @@ def test_every_difference_from_the_stored_history_is_named(spark, scratch):
     ], RESPONSE).write.parquet(f"{scratch}/detail_responses.parquet")
 
     def stored(appid, run=RUN, tags=None):
-        return appid, run, at[0], "A", None, "100", None, 5, None, None, tags
+        return appid, run, at[0], "A", None, "100", None, 5, None, None, tags, None
 
     tags = {"y": 2, "x": 1}
     spark.createDataFrame([
