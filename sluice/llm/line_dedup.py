@@ -2,8 +2,8 @@
 
 Every stretch of lines with at least ``min_words`` words is a window, and the smallest line hash of
 each window is a fingerprint. Two documents that share a passage of that many words in whole lines
-share its windows, and so at least one fingerprint. From later occurrences of a fingerprint, the
-match is extended line by line, both ways, and the run goes if it has ``min_words`` words or more.
+share its windows, and so at least one fingerprint. Windows around shared fingerprints are then
+compared as a whole, and those go that occur earlier in the same order, in one place.
 """
 
 from __future__ import annotations
@@ -35,27 +35,52 @@ def _fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
     ).where(F.col("filled") >= min_words).select("doc", F.col("least.hash").alias("hash"), (-F.col("least.back")).alias("at")).distinct()
 
 
-def _later(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The occurrences of each key but the first, in the order of documents and lines."""
-    first = rows.groupBy(*key).agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return rows.join(first, key).where(F.struct("doc", "at") > F.col("first")).select("doc", "at")
+def _shared(fingerprints: DataFrame) -> DataFrame:
+    """``doc`` and ``at`` of the fingerprints that occur more than once."""
+    often = fingerprints.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    return fingerprints.join(often, "hash").select("doc", "at")
+
+
+def _windows(lines: DataFrame, min_words: int) -> DataFrame:
+    """The shortest runs of ``min_words`` words or more from each line on, and up to each line.
+
+    Together they cover every longer run, and a copy of a run has the same ones. Only those with a
+    ``seed`` are returned: ``doc``, ``run`` (a hash of the lines in order), the ``first`` and
+    ``last`` line, and the line with words ``before`` them.
+    """
+    order = Window.partitionBy("doc").orderBy("at")
+    lines = lines.withColumn("end", F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "start", F.col("end") - F.col("words")).withColumn("before", F.coalesce(F.lag("at").over(order), F.lit(-1)))
+
+    def window(frame: Window, least: Column) -> Column:
+        wanted = (F.sum("words").over(frame) >= least) & (F.max("seed").over(frame) == 1)
+        return F.when(wanted, F.struct(
+            F.xxhash64(F.collect_list("hash").over(frame)).alias("run"), F.min("at").over(frame).alias("first"),
+            F.max("at").over(frame).alias("last"), F.min("before").over(frame).alias("before")))
+
+    onward = Window.partitionBy("doc").orderBy("start").rangeBetween(0, min_words - 1)
+    back = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - min_words, 0)
+    # a run that is too short without its last line is also the shortest from its first line on
+    both = F.array(window(onward, F.lit(min_words)), window(back, F.col("words") + min_words))
+    return lines.select("doc", both.alias("both")).select("doc", F.explode("both").alias("window")).where("window is not null").select("doc", "window.*")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc`` and ``runs``: the ``first`` and ``last`` line (from 0) of each later repeated run."""
     lines = stage(_lines(docs).dropDuplicates(["doc", "at"]), "lines")
-    seeds = stage(_later(_fingerprints(lines, min_words), ["hash"]).withColumn("seed", F.lit(1)), "line-matches")
-
-    # two neighbouring lines go on matching where the same two stood next to each other before
-    order = Window.partitionBy("doc").orderBy("at")
-    pairs = lines.withColumn("before", F.lag("hash").over(order))
-    goes_on = _later(pairs.where("before is not null"), ["hash", "before"]).withColumn("goes_on", F.lit(1))
-    marked = lines.join(seeds.select("doc").distinct(), "doc", "left_semi").join(
-        seeds, ["doc", "at"], "left").join(goes_on, ["doc", "at"], "left")
-    run = F.sum(F.when(F.col("goes_on").isNull(), 1).otherwise(0)).over(order)
-    runs = marked.withColumn("run", run).groupBy("doc", "run").agg(
-        F.sum("words").alias("words"), F.max("seed").alias("seed"), F.min("at").alias("first"), F.max("at").alias("last"))
-    return runs.where((F.col("seed") == 1) & (F.col("words") >= min_words)).groupBy("doc").agg(
+    seeds = stage(_shared(_fingerprints(lines, min_words)).withColumn("seed", F.lit(1)), "line-matches")
+    marked = lines.join(seeds.select("doc").distinct(), "doc", "left_semi").join(seeds, ["doc", "at"], "left")
+    windows = stage(_windows(marked, min_words), "line-windows")
+
+    # the earlier place has to end before the later one begins
+    earliest = windows.groupBy("run").agg(
+        F.min(F.struct("doc", F.col("last").alias("at"))).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later = windows.join(earliest, "run").where(F.struct("doc", F.col("first").alias("at")) > F.col("earliest"))
+    order = Window.partitionBy("doc").orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.withColumn("apart", F.when(F.col("before") <= reached, 0).otherwise(1))
+    runs = apart.withColumn("run", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).groupBy("doc").agg(
         F.collect_list(F.struct("first", "last")).alias("runs"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from sluice.llm.line_dedup import remove_repeated_passages
 
 
@@ -36,6 +38,32 @@ def test_removes_later_runs_only(spark):
     assert got[11]["text"] in (dict(rows)[11], short)
 
 
+def test_a_passage_has_to_repeat_from_one_place(spark):
+    a, b, c, p, q = (line(name, 20) for name in "abcpq")
+    rows = [(1, f"{p}\n{a}\n{b}"), (2, f"{b}\n{c}\n{q}"), (3, f"{a}\n{b}\n{c}"), (4, f"{q}\n{a}\n\n{b}\n{c}\n{p}")]
+    got = dict(tuple(r) for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == dict(rows) | {4: f"{q}\n{p}"}
+
+
+def test_removes_what_a_plain_search_finds(spark):
+    rng = random.Random(4)
+    names = [line(f"n{k}x", rng.choice([3, 8, 20, 55])) for k in range(7)]
+    docs = [[rng.choice(names) for _ in range(rng.randrange(1, 12))] for _ in range(80)]
+    want = []
+    for k, own in enumerate(docs):
+        gone = set()
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                earlier = [*docs[:k], own[:i]]
+                if len(" ".join(own[i:j]).split()) >= 50 and any(d[x:x + j - i] == own[i:j] for d in earlier for x in range(len(d))):
+                    gone |= set(range(i, j))
+        want.append((k, "\n".join(text for at, text in enumerate(own) if at not in gone)))
+    rows = [(k, "\n".join(own)) for k, own in enumerate(docs)]
+    # equal documents are told apart by their ids
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = [(1, line("a", 80)), (1, line("a", 80)), (2, line("a", 80))]
