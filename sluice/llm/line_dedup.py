@@ -15,12 +15,15 @@ from sluice.llm.staging import stage
 from sluice.sources.tables import read_table
 
 MIN_WORDS = 50
+#: All characters that count as white space.
+_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc`` (what tells documents apart), ``at``, ``hash`` and ``words`` of every line with words."""
-    return docs.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
-        "doc", "at", F.xxhash64(F.trim("line")).alias("hash"), F.regexp_count("line", F.lit(r"\S+")).cast("long").alias("words")
+    found = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return found.withColumn("line", F.trim("line", F.lit(_SPACE))).select(
+        "doc", "at", F.xxhash64("line").alias("hash"), F.regexp_count("line", F.lit(r"\S+")).cast("long").alias("words")
     ).where("words > 0")
 
 

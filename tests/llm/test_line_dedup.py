@@ -45,6 +45,13 @@ def test_a_passage_has_to_repeat_from_one_place(spark):
     assert got == dict(rows) | {4: f"{q}\n{p}"}
 
 
+def test_white_space_at_line_ends_is_set_aside(spark):
+    a, b, c = (line(name, 20) for name in "abc")
+    rows = [(1, f"{a}\n{b}\n{c}"), (2, f"x\r\n{a}\r\n\u00a0\r\n{b}\r\n{c}\r\ny\r\n"), (3, f"\t{a}\t\n{b} \t\n\u3000{c}")]
+    got = dict(tuple(r) for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {1: rows[0][1], 2: "x\r\ny\r\n", 3: ""}
+
+
 def test_removes_what_a_plain_search_finds(spark):
     rng = random.Random(4)
     names = [line(f"n{k}x", rng.choice([3, 8, 20, 55])) for k in range(7)]
