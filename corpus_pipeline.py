@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The token ids of every document in pieces, each with its place in the training sequences."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

@@ -137,42 +137,37 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     for times, parts in plan_sequences(totals, capacity):
         offset = 0
         for length, each in parts:
-            runs.append((length, taken[length], each, sequence, offset))
+            runs.append((length, taken[length], taken[length] + times * each, each, sequence, offset))
             taken[length] += times * each
             offset += length * each
         sequence += times
-    runs = np.array(sorted(runs), np.int64).reshape(-1, 5)
-    plan = pieces.sparkSession.sparkContext.broadcast(runs)  # a few rows for each length
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = plan.value
-        keys = table[:, 0] << 44 | table[:, 1]
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy().astype(np.int64) for c in ("length", "rank"))
-            _, first, each, sequence, offset = table[np.searchsorted(keys, length << 44 | rank, side="right") - 1].T
-            own = [batch.column(c) for c in kept]
-            yield pa.RecordBatch.from_arrays(
-                [*own, pa.array(sequence + (rank - first) // each), pa.array(offset + (rank - first) % each * length)],
-                names=[*kept, "sequence_id", "offset"])
+    names = ["length", "from_rank", "to_rank", "each", "sequence", "begin"]
+    runs = np.array(runs, np.int64).reshape(-1, len(names))
+    plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(names, runs.T))))  # a few rows for each length
 
     kept = [c for c in pieces.columns if c not in ("task", "nth")]
     ranked = pieces.join(firsts, ["length", "task"]).withColumn("rank", F.col("nth") + F.col("first")).select(*kept, "rank")
-    schema = ranked.drop("rank").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    return ranked.mapInArrow(run, schema)
+    placed = ranked.alias("piece").join(F.broadcast(plan.alias("plan")), F.expr(
+        "piece.length = plan.length and rank >= from_rank and rank < to_rank"))
+    return placed.select(
+        "piece.*", F.expr("sequence + (rank - from_rank) div each").alias("sequence_id"),
+        F.expr("begin + (rank - from_rank) % each * piece.length").alias("offset")).drop("rank")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """Every piece of ``docs`` with its digest and its place in the packed sequences.
+    """Every piece of ``docs`` with its token ids and its place in the packed sequences.
 
+    Columns: ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit),
+    ``sequence_id`` and ``offset``. The ids of a sequence are those of its pieces by ``offset``.
     Null and empty texts are their end id alone. Repeated rows are packed one by one; columns other
     than ``doc_id`` and ``text`` are not read.
     """
     pieces = stage(token_pieces(docs, tokenizer, capacity, end_id), "token-pieces")
-    slim = pieces.select(
-        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "task", "nth")
-    return place_pieces(slim, capacity)
+    return place_pieces(pieces.withColumn("length", F.col("length").cast("long")), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """All of ``documents``, packed into sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
+    """The pieces of all of ``documents``, packed into sequences of 4096 tokens, with a digest of their ids."""
+    packed = pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

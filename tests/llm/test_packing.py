@@ -9,7 +9,7 @@ from itertools import combinations
 
 import numpy as np
 
-from sluice.llm.packing import pack_documents, plan_sequences
+from sluice.llm.packing import pack_documents, packed_documents, plan_sequences
 from sluice.llm.tokens import tokenizer_file
 
 
@@ -61,5 +61,15 @@ def test_documents_are_packed_whole(spark):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         own = sorted(pieces[key], key=lambda r: r["piece"])
         assert [(r["piece"], r["start"], r["length"]) for r in own] == [(k // 64, k, len(ids[k:k + 64])) for k in range(0, len(ids), 64)]
-        assert [r["ids_crc32"] for r in own] == [zlib.crc32(ids[k:k + 64].tobytes()) for k in range(0, len(ids), 64)]
+        assert [bytes(r["ids"]) for r in own] == [ids[k:k + 64].tobytes() for k in range(0, len(ids), 64)]
     assert pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_digests_are_those_of_the_ids(spark, scratch):
+    path = tokenizer_file("word_bpe_49k.json")
+    docs = spark.createDataFrame([(1, "One, two."), (2, None), (3, "é " * 5000)], "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    want = {(r["doc_id"], r["piece"]): zlib.crc32(r["ids"]) for r in pack_documents(docs, path).collect()}
+    got = packed_documents(spark, scratch)
+    assert got.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in got.collect()} == want
