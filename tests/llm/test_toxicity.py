@@ -44,6 +44,32 @@ def test_unseen_texts_and_disguised_insults(corpus):
     assert rejected([made_up_text(rng, None) for _ in range(200)]) < 0.03
 
 
+def test_letters_written_apart(corpus):
+    model = train([t for _, t, toxic in corpus if toxic], [t for _, t, toxic in corpus if not toxic])
+    rng = random.Random(10)
+    texts = [made_up_text(rng, " ".join(rng.choice(INSULTS))) for _ in range(200)]
+    assert (model.probability([words_of(t) for t in texts]) >= THRESHOLD).mean() > 0.9
+
+
+def test_phrases_of_harmless_words():
+    # Invented words: every text has them, but only toxic ones have the two side by side.
+    rng = random.Random(11)
+
+    def text(toxic):
+        words = made_up_text(rng, None).split()
+        for part in ["volka drimp"] if toxic else ["volka", "drimp"]:
+            words.insert(rng.randrange(len(words) + 1), part)
+        return " ".join(words).replace("volka drimp", "volka drimp" if toxic else "volka ta drimp")
+
+    model = train([text(True) for _ in range(300)], [text(False) for _ in range(600)])
+
+    def rejected(toxic):
+        return (model.probability([words_of(text(toxic)) for _ in range(200)]) >= THRESHOLD).mean()
+
+    assert rejected(True) > 0.9
+    assert rejected(False) < 0.05
+
+
 def test_held_out_documents_are_told_apart_and_clean_ones_stay(spark, corpus):
     docs = spark.createDataFrame([(k, text, "own") for k, text, _ in corpus], "doc_id long, text string, toxicity string")
     labels = spark.createDataFrame([(k, toxic) for k, _, toxic in corpus], "doc_id long, toxic int")
