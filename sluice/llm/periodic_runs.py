@@ -103,7 +103,8 @@ def runs_of(codes: np.ndarray, longest: int) -> list[tuple[int, int, int]]:
     padded = np.concatenate([codes, np.full(3 * max(longest // MIN_REPEATS, 1), codes.max() + 1)]).astype(np.int64)
 
     found = []
-    reach = np.zeros(n, np.int64)  # the end of the known run that goes furthest from here
+    # the end and the period of the known run that goes furthest from here
+    reach, step = np.zeros(n, np.int64), np.ones(n, np.int64)
     size = 1
     while MIN_REPEATS * size <= longest:
         starts = np.flatnonzero(gap < 2 * size) * size
@@ -112,6 +113,10 @@ def runs_of(codes: np.ndarray, longest: int) -> list[tuple[int, int, int]]:
         if len(starts):
             at, period = _recurrences(padded, starts, size)
             new = reach[at] < at + size + period
+            # a block inside a known run tells a longer period only if that run ends alike a period on
+            end, last = np.minimum(reach[at], n - 1), np.minimum(reach[at] + period, n - 1)
+            alike = (codes[end] == codes[last]) & (codes[last] != codes[last - step[at]])
+            new &= (reach[at] < at + size) | alike
             seen: dict[int, int] = {}
             runs = []
             for start, q in zip(at[new].tolist(), period[new].tolist()):
@@ -121,8 +126,9 @@ def runs_of(codes: np.ndarray, longest: int) -> list[tuple[int, int, int]]:
                 seen[q] = end
                 if end - left >= max(MIN_WORDS, MIN_REPEATS * q):
                     runs.append((left, end, q))
-            for left, end, _ in runs:
-                np.maximum(reach[left:end], end, out=reach[left:end])
+            for left, end, q in runs:
+                further = left + np.flatnonzero(reach[left:end] < end)
+                reach[further], step[further] = end, q
             found += runs
         gap = gap[:len(gap) // 2 * 2].reshape(-1, 2).max(axis=1)
         size *= 2
