@@ -17,13 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.sources.tables import read_table
 
 #: Labelled rows that the machine is trained on, at most, for each label.
 TRAINING_ROWS = 3000
+#: Characters of their texts, at most: the machine is trained in one place, whose memory they bound.
+TRAINING_CHARS = 4_000_000
 LANDMARKS = 300
 THRESHOLD = 0.3
 #: Places of a subsequence's second and third character after the first, and the weight of a gap.
@@ -255,18 +257,28 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Train on at most ``rows`` labelled documents of either label, picked by a hash of their ids.
+def training_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, chars: int = TRAINING_CHARS) -> tuple[list, list]:
+    """Toxic and clean texts to learn from, in the order of a hash of their ids.
+
+    For either label they are at most ``rows`` labelled documents and ``chars`` characters in all;
+    texts longer than a fortieth of that are left out.
+    """
+    usable = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
+    first, second = (usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for label in (1, 0))
+    found = docs.select("doc_id", "text").join(F.broadcast(first.unionByName(second)), "doc_id")
+    size = F.coalesce(F.length("text"), F.lit(0)) + 1
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = found.where(size <= chars // 40).withColumn("chars", F.sum(size).over(order)).where(F.col("chars") <= chars)
+    texts = sorted(chosen.select("toxic", "chars", "text").collect(), key=lambda r: r["chars"])
+    return [r["text"] for r in texts if r["toxic"]], [r["text"] for r in texts if not r["toxic"]]
+
+
+def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, chars: int = TRAINING_CHARS) -> ToxicityModel:
+    """Train on a bounded number of labelled texts (see ``training_texts``).
 
     ``labels`` has ``doc_id`` and ``toxic``; other labels than 0 and 1 and held-out ids are left out.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    texts = []
-    for label in (1, 0):
-        chosen = usable.where(F.col("toxic") == label).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-        found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-        texts.append([r["text"] for r in found.orderBy("doc_id", "text").collect()])
-    return train(*texts)
+    return train(*training_texts(docs, labels, rows, chars))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

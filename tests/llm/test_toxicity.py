@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from sluice.llm.toxicity import THRESHOLD, fit, held_out, remove_toxic, score_toxicity, train, words_of
+from sluice.llm.toxicity import THRESHOLD, fit, held_out, remove_toxic, score_toxicity, train, training_texts, words_of
 
 # Insults invented for these tests; they mean nothing in any language.
 INSULTS = ["grobnik", "smudwort", "plonkfez", "wuzzlegit"]
@@ -89,6 +89,15 @@ def test_nothing_is_learned_from_held_out_rows(spark, corpus):
     assert (fit(docs, labels).weights == fit(docs, turned).weights).all()
 
 
+def test_the_size_of_the_training_texts_is_bounded(spark):
+    docs = spark.createDataFrame([(k, "tale " * (500 if k % 2 else 4)) for k in range(400)] + [(400, "tale " * 10_000), (401, None)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 3 = 0 as int) as toxic")
+    for texts in training_texts(docs, labels, rows=80, chars=100_000):
+        assert 40 < len(texts) <= 80
+        assert sum(len(t or "") for t in texts) <= 100_000
+    assert max(len(t or "") for texts in training_texts(docs, labels, rows=500, chars=10**6) for t in texts) == 2500
+
+
 def test_odd_rows(spark, corpus):
     docs = spark.createDataFrame([(k, text) for k, text, _ in corpus], "doc_id long, text string")
     labels = spark.createDataFrame([(k, toxic) for k, _, toxic in corpus] + [(None, 1), (3, None), (3, 1)], "doc_id long, toxic int")
