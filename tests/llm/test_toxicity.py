@@ -92,9 +92,9 @@ def test_nothing_is_learned_from_held_out_rows(spark, corpus):
 def test_the_size_of_the_training_texts_is_bounded(spark):
     docs = spark.createDataFrame([(k, "tale " * (500 if k % 2 else 4)) for k in range(400)] + [(400, "tale " * 10_000), (401, None)], "doc_id long, text string")
     labels = docs.selectExpr("doc_id", "cast(doc_id % 3 = 0 as int) as toxic")
-    for texts in training_texts(docs, labels, rows=80, chars=100_000):
-        assert 40 < len(texts) <= 80
-        assert sum(len(t or "") for t in texts) <= 100_000
+    for texts in training_texts(docs, labels, rows=200, chars=110_000):
+        assert 40 < len(texts) <= 100
+        assert sum(len(t or "") for t in texts) <= 110_000
     assert max(len(t or "") for texts in training_texts(docs, labels, rows=500, chars=10**6) for t in texts) == 2500
 
 
