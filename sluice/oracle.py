@@ -6,10 +6,10 @@ same tables and compare the rows.
 
 from __future__ import annotations
 
-from sluice.plans import checks, dumps, history, ingest, merges, networks, refresh, reports, sketches, tagging
+from sluice.plans import checks, dumps, history, ingest, merges, networks, refresh, reports, serving_run, sketches, tagging
 from sluice.streaming import gated_publish
 
-_MODULES = (reports, history, checks, tagging, sketches, ingest, merges, refresh, dumps, networks, gated_publish)
+_MODULES = (reports, history, checks, tagging, sketches, ingest, merges, refresh, serving_run, dumps, networks, gated_publish)
 
 
 def reference_jobs() -> dict[str, tuple]:

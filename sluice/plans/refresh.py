@@ -223,12 +223,19 @@ _FIELDS_SQL = ", ".join(
     if n not in ("tags",)
 )
 
+
+
+def curated_rows_sql() -> str:
+    """``curated``: the curated rows of the apps in ``ck``, from the responses that ``latest`` names."""
+    columns = ", ".join(c if c != "languagesAbbs" else recode_sql() + " AS languagesAbbs" for c in catalog.CURATED_COLUMNS)
+    return f"""detail_rows AS (SELECT ck.appid, {_FIELDS_SQL} FROM ck JOIN latest USING (appid)
+                JOIN detail_responses r ON r.request_id = latest.request_id),
+curated AS (SELECT {columns} FROM detail_rows)"""
+
+
 _REFRESH_ROWS = f"""{PAGE_RECORDS}, {CATALOG_KEYS}, {RUN_RESPONSES},
 latest AS (SELECT appid, arg_max(request_id, (requested_at, request_id)) AS request_id FROM rr WHERE ok GROUP BY appid),
-detail_rows AS (SELECT ck.appid, {_FIELDS_SQL} FROM ck JOIN latest USING (appid)
-                JOIN detail_responses r ON r.request_id = latest.request_id),
-curated AS (SELECT {", ".join(c if c != "languagesAbbs" else recode_sql() + " AS languagesAbbs" for c in catalog.CURATED_COLUMNS)}
-            FROM detail_rows)"""
+{curated_rows_sql()}"""
 
 DAILY_CATALOG_REFRESH_SQL = f"WITH {_REFRESH_ROWS} SELECT * FROM curated"
 

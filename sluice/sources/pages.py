@@ -7,7 +7,7 @@ a JSON object; other pages go to an error output instead of vanishing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice import catalog
@@ -33,6 +33,19 @@ def page_errors(pages: DataFrame) -> DataFrame:
     )
 
 
+def _objects_only(body: Column, records: Column) -> Column:
+    """``records`` without text values that only look like objects.
+
+    As text the two are alike, so a body with a text that begins with a brace is parsed with types.
+    """
+    typed = F.from_json(body, "map<string, variant>", _PAGE_OPTIONS)
+
+    def no_text(key: Column, _: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_element_at(typed, key)) != "STRING", F.lit(True))
+
+    return F.when(F.rlike(body, F.lit(r':\s*"\s*(\{|\\u007[bB])')), F.map_filter(records, no_text)).otherwise(records)
+
+
 def unnest_pages(pages: DataFrame, fields: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per record of every valid page; record fields typed by name, null when absent.
 
@@ -42,7 +55,7 @@ def unnest_pages(pages: DataFrame, fields: list[tuple[str, str]] | None = None)
     so a mistyped field gives null rather than dropping the record.
     """
     fields = fields or catalog.CATALOG_FIELDS
-    exploded = parse_pages(pages).select(
+    exploded = parse_pages(pages).withColumn("records", _objects_only(F.col("body"), F.col("records"))).select(
         "page_fetch_id", "run_date", "page_no", "fetched_at",
         F.explode("records").alias("record_key", "value"),
     ).where(F.col("value").startswith("{")).withColumn("rec", F.from_json("value", _RECORD_DDL, _PAGE_OPTIONS))

@@ -49,6 +49,11 @@ def _number_text(v) -> str:
     return format(Decimal(text), "f") if ("e" in text or "E" in text) else text
 
 
+def _no_constant(name: str):
+    """NaN and Infinity are neither JSON nor Python literals."""
+    raise ValueError(name)
+
+
 def decode_line(line: str):
     """(status, decoded object or None). Trailing white space and one trailing comma are removed."""
     if line is None or not line.strip():
@@ -57,7 +62,7 @@ def decode_line(line: str):
     if text.endswith(","):
         text = text[:-1]
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_constant=_no_constant)
     except (ValueError, RecursionError):
         try:
             obj = ast.literal_eval(text.strip())
@@ -107,7 +112,7 @@ def normalize_line(line: str, fields: list[tuple[str, str]], text_or_number: fro
     try:
         for name, dtype in fields:
             out[name] = coerce_field(obj.get(name), dtype, name in text_or_number)
-    except TypeError:
+    except (TypeError, ValueError, OverflowError):  # a number with thousands of digits has no decimal text
         return REJECTED, None, None
     kinds = [(str(k), value_kind(v)) for k, v in obj.items()]
     try:
