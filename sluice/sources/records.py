@@ -142,3 +142,40 @@ def normalizer(fields: list[tuple[str, str]], text_or_number: frozenset[str]):
             )
 
     return run
+
+
+def _leaves(value, path: str) -> Iterator[tuple[str, str, str]]:
+    if isinstance(value, dict):
+        for name, inner in value.items():
+            yield from _leaves(inner, f"{path}/{str(name).replace('~', '~0').replace('/', '~1')}")
+    elif isinstance(value, (list, tuple, set, frozenset)):
+        for place, inner in enumerate(value):
+            yield from _leaves(inner, f"{path}/{place}")
+    elif isinstance(value, bool):
+        yield path, "boolean", "true" if value else "false"
+    elif isinstance(value, int):
+        yield path, "bigint" if INT64_MIN <= value <= INT64_MAX else "double", str(value)
+    elif isinstance(value, float):
+        yield path, "double", repr(value)
+    elif value is not None:
+        yield path, "string", value if isinstance(value, str) else str(value)
+
+
+def record_leaves(line: str) -> list[tuple[str, str, str]] | None:
+    """Path (a JSON Pointer), type and text of every value of a line's record; None for a line without one."""
+    status, record = decode_line(line)
+    if status != ACCEPTED:
+        return None
+    try:
+        leaves = list(_leaves(record, ""))
+        "".join(path + text for path, _, text in leaves).encode()
+    except (ValueError, RecursionError):  # numbers without decimal text, half of a surrogate pair, endless nesting
+        return None
+    return leaves
+
+
+def leaf_reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A ``mapInPandas`` function: the values of each line's record, one row each."""
+    for pdf in batches:
+        rows = [(number, name, *leaf) for number, name, line in zip(pdf["line_id"], pdf["file_name"], pdf["line"]) for leaf in record_leaves(line) or ()]
+        yield pd.DataFrame(rows, columns=["line_id", "file_name", "path", "kind", "value"])

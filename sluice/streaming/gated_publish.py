@@ -1,29 +1,24 @@
 """Snapshots read as a stream; each run is checked with a suite and published only while it passes.
 
-Two streaming queries over the same source:
-
-* the rows, appended to a staging table partitioned by run (Spark's exactly-once file sink);
-* the suite counts, a stateful aggregate by run in ``complete`` mode: every micro-batch sees the
-  counts of all rows so far, so a run's verdict is updated when its late rows arrive. The
-  verdicts (one row per run and rule, with ``published``) replace the verdict table each batch.
-
-A run's rows are published while its verdict passes: the published view is the staging table
-restricted to runs whose verdict is ``published``. The state is one row per run, bounded by the
-number of runs, not by the rows.
+A micro-batch is one step: its rows go to a folder of their own, its counts are added to those of the
+batches before it, and the verdicts that follow are written last. Finishing that write is what makes
+the batch count. Readers take the latest finished verdicts and only the rows these have counted, so
+no row is ever seen under a verdict that does not know it. The state is a row for each run and rule.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice import catalog
-from sluice.operators.quality import load_suite, validate
+from sluice.operators.quality import load_suite, success_of, validate
 from sluice.plans.sqlparts import suite_counts_sql
 from sluice.session import work_path
-from sluice.sources.fs import stream_source
+from sluice.sources.fs import committed, partition_values, stream_source
 from sluice.sources.tables import read_table
 
 SNAPSHOT_SCHEMA = (
@@ -34,8 +29,11 @@ SNAPSHOT_SCHEMA = (
 )
 
 
+_VERDICTS = "run_date date, rule_id bigint, row_count bigint, considered bigint, unexpected bigint, mostly double, success boolean, published boolean"
+
+
 class GatedPublish:
-    """Snapshots streamed into staging, checked per run by a stateful aggregate, published while passing."""
+    """Snapshots streamed in, checked per run over all batches so far, published while passing."""
 
     def __init__(self, spark: SparkSession, source: tuple[str, dict], rules: DataFrame, out: str,
                  suite: str = catalog.GATE_SUITE, files_per_batch: int = 1):
@@ -46,57 +44,57 @@ class GatedPublish:
         self.suite = suite
         self.files_per_batch = files_per_batch
 
-    def rows(self) -> DataFrame:
-        return (
+    def _finished(self, before: int | None = None) -> int | None:
+        """The latest batch whose verdicts are complete (below ``before``)."""
+        batches = sorted((int(b) for b in partition_values(self.spark, f"{self.out}/verdicts", "batch")), reverse=True)
+        return next((b for b in batches if (before is None or b < before) and committed(self.spark, f"{self.out}/verdicts/batch={b}")), None)
+
+    def _verdicts_of(self, batch: int | None) -> DataFrame:
+        if batch is None:
+            return self.spark.createDataFrame([], _VERDICTS)
+        return self.spark.read.schema(_VERDICTS).parquet(f"{self.out}/verdicts/batch={batch}")
+
+    def _publish(self, rows: DataFrame, batch: int, on_rows: Callable[[int], None] | None) -> None:
+        """Store one batch's rows, then the verdicts over everything up to it; doing it again changes nothing."""
+        rows.write.mode("overwrite").parquet(f"{self.out}/rows/batch={batch}")
+        if on_rows:
+            on_rows(batch)
+        stored = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.out}/rows/batch={batch}")
+        new = validate(stored, self.checks, by=["run_date"], suite=self.suite)
+        columns = ["run_date", "rule_id", "row_count", "considered", "unexpected", "mostly"]
+        counts = self._verdicts_of(self._finished(before=batch)).select(columns).unionByName(new.select(columns)).groupBy("run_date", "rule_id").agg(
+            *[F.sum(c).alias(c) for c in columns[2:5]], F.max("mostly").alias("mostly"))
+        judged = counts.withColumn("success", success_of(F.col("considered"), F.col("unexpected"), F.col("mostly")))
+        passed = F.min(F.col("success").cast("int")).over(Window.partitionBy("run_date")) == 1
+        judged.withColumn("published", passed & (F.col("row_count") > 0)).write.mode("overwrite").parquet(f"{self.out}/verdicts/batch={batch}")
+
+    def run(self, on_rows: Callable[[int], None] | None = None) -> None:
+        """Process everything available, then stop. ``on_rows`` is called between a batch's rows and its verdicts."""
+        rows = (
             self.spark.readStream.schema(SNAPSHOT_SCHEMA)
             .options(**self.source[1])
             .option("maxFilesPerTrigger", self.files_per_batch)
             .parquet(self.source[0])
         )
-
-    def _write_verdicts(self, counts: DataFrame, batch_id: int) -> None:
-        passed = F.min(F.col("success").cast("int")).over(Window.partitionBy("run_date")) == 1
-        verdicts = counts.withColumn("published", passed & (F.col("row_count") > 0)).select(
-            "run_date", "rule_id", "row_count", "considered", "unexpected", "success", "published"
-        )
-        verdicts.write.mode("overwrite").parquet(f"{self.out}/verdicts")
-
-    def run(self) -> None:
-        """Process everything available in both queries, then stop."""
-        staged = (
-            self.rows()
-            .writeStream.format("parquet")
-            .partitionBy("run_date")
-            .option("path", f"{self.out}/staging")
-            .option("checkpointLocation", f"{self.out}/_checkpoint_rows")
-            .trigger(availableNow=True)
-            .start()
-        )
-        counts = validate(self.rows(), self.checks, by=["run_date"], suite=self.suite)
-        verdicts = (
-            counts.writeStream.outputMode("complete")
-            .foreachBatch(self._write_verdicts)
-            .option("checkpointLocation", f"{self.out}/_checkpoint_counts")
-            .trigger(availableNow=True)
-            .start()
-        )
-        staged.awaitTermination()
-        verdicts.awaitTermination()
+        rows.writeStream.foreachBatch(lambda batch, number: self._publish(batch, number, on_rows)).option(
+            "checkpointLocation", f"{self.out}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
 
     def verdicts(self) -> DataFrame:
         """One row per run and rule with the counts, success and ``published``."""
-        return self.spark.read.parquet(f"{self.out}/verdicts")
+        return self._verdicts_of(self._finished()).drop("mostly")
 
     def published_rows(self) -> DataFrame:
-        """Staged rows of the runs whose verdict currently passes."""
+        """The rows that the latest verdicts have counted, of the runs that pass."""
+        last = self._finished()
+        if last is None:
+            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
         runs = self.verdicts().where("published").select("run_date").distinct()
-        return self.spark.read.parquet(f"{self.out}/staging").join(runs, "run_date", "left_semi")
+        rows = self.spark.read.schema(f"{SNAPSHOT_SCHEMA}, batch int").parquet(f"{self.out}/rows")
+        return rows.where(F.col("batch") <= last).drop("batch").join(runs, "run_date", "left_semi")
 
 
 def streaming_gated_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the snapshot table through the gate; one row per run and rule with ``published``."""
-
-
     job = GatedPublish(
         spark, stream_source(spark, folder, "app_snapshots"), read_table(spark, folder, "check_rules"),
         out or work_path(spark, folder, "gated_publish", uuid.uuid4().hex),

@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["app_snapshots", "catalog_pages", "detail_responses", "dump_lines", "blocked_apps", "check_rules", "lineitem", "events"]
+TABLES = ["app_snapshots", "catalog_pages", "detail_responses", "dump_lines", "blocked_apps", "check_rules", "lineitem", "events", "documents"]
 
 
 def data_root() -> Path:

@@ -125,3 +125,9 @@ def test_normalize_line_number_text():
 def test_blank_status(spark):
     statuses = {r["line_id"]: r["status"] for r in normalize_dump(lines_df(spark), FIELDS).select("line_id", "status").collect()}
     assert statuses[10] == "blank" and statuses[11] == "blank" and statuses[12] == "rejected"
+
+
+def test_numbers_without_text_and_constants_are_rejected():
+    # made-up lines: a number too long for decimal text, and names that neither syntax has
+    for line in ("{'price': 0x" + "f" * 5000 + "}", '{"price": NaN}', '{"price": Infinity},', '{"price": -Infinity}'):
+        assert normalize_line(line, [("price", "string")], frozenset({"price"}))[0] == "rejected"

@@ -88,3 +88,10 @@ def test_number_text_has_no_line_break(spark):
 
     df = spark.createDataFrame([("20\n",), ("20",)], "v string")
     assert [r[0] for r in df.select(decimal_from_text("v")).collect()] == [None, 20.0]
+
+
+def test_text_that_looks_like_a_record_is_none(spark):
+    # made up: one record, and two texts that begin like one
+    body = r'{"1":{"appid":1},"2":"{oops","3":"{\"appid\": 5}"}'
+    pages = spark.createDataFrame([(1, RUN, 0, TS, 200, body, None)], PAGE_SCHEMA)
+    assert [(r["record_key"], r["appid"]) for r in unnest_pages(pages).collect()] == [("1", 1)]

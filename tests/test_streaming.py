@@ -69,3 +69,26 @@ def test_gated_publish_updates_verdicts_when_late_rows_arrive(spark, scratch):
     v = {r["rule_id"]: r for r in job.verdicts().where(F.col("run_date") == last).collect()}
     assert not any(r["published"] for r in v.values())
     assert job.published_rows().count() == 0
+
+
+def test_rows_are_not_seen_before_a_verdict_counts_them(spark, scratch):
+    run = spark.read.parquet(str(FOLDER / "app_snapshots.parquet")).where("run_date = date'2024-03-17'")
+    clean = run.where(F.col("appid").isNotNull() & F.col("owners").isin(catalog.OWNER_BANDS) & (F.col("discount") == "0"))
+    clean.write.parquet(f"{scratch}/snaps/part=1")
+    rules = spark.read.parquet(str(FOLDER / "check_rules.parquet"))
+
+    def job():
+        return GatedPublish(spark, (f"{scratch}/snaps", {"recursiveFileLookup": "true"}), rules, f"{scratch}/out", files_per_batch=100)
+
+    job().run()
+    run.where("discount = '150'").limit(1).write.parquet(f"{scratch}/snaps/part=2")
+
+    def stop(batch):
+        raise Stop(batch)
+
+    with pytest.raises(Exception):
+        job().run(on_rows=stop)
+    assert job().published_rows().count() == clean.count()  # as before the batch that was stopped
+    job().run()
+    assert job().published_rows().count() == 0
+    assert job().verdicts().where("rule_id is not null").agg(F.max("row_count")).first()[0] == clean.count() + 1
