@@ -6,6 +6,8 @@ again. Body validity is decided on the whole text (see ``sluice.functions.json``
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,11 +102,15 @@ def detail_outcomes(spark: SparkSession, folder: str, run) -> DataFrame:
 def detail_fetch_landing(spark: SparkSession, folder: str, run_date=None, landing: str | None = None) -> DataFrame:
     """Outcome of each catalog key's detail requests; the 'ok' bodies are landed as JSON lines.
 
-    The landing folder of the run is replaced as a whole; each line is the strict JSON body.
+    The landing folder of the run is replaced as a whole; each line is the strict JSON body. The
+    outcomes are stored beside it, so they are worked out once.
     """
     run = resolve_run(_pages(spark, folder), run_date)
-    out = detail_outcomes(spark, folder, run)
     target = landing or work_path(spark, folder, "landing", f"run_date={run}")
+    outcomes = detail_outcomes(spark, folder, run)
+    path = f"{target}-outcomes-{uuid.uuid4().hex}"
+    outcomes.write.parquet(path)
+    out = spark.read.schema(outcomes.schema).parquet(path)
     land_bodies(out.where(F.col("status") == "ok").select("body"), target)
     return out
 

@@ -8,32 +8,31 @@ no-op and unchanged apps are never rewritten. Closing a version is expressed by
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice import catalog
 from sluice.operators.snapshots import latest_per_key, null_safe_differs
-from sluice.plans.common import history, language_codes
+from sluice.plans.common import catalog_of_run, language_codes, snapshots
 from sluice.plans.history import APP_HISTORY_SCD2_SQL, scd2_from_starts
 from sluice.plans.sqlparts import daily_history_cte, recode_sql
-from sluice.session import shared_dir, work_path
+from sluice.session import work_path
 from sluice.sources.fs import partition_values
 
 
 class Scd2Store:
     """Type-2 history of tracked columns, merged run by run.
 
-    Layout under ``root``:
-
-    * ``openings/run_date=R`` -- the versions opened by run R (the history itself);
-    * ``state/run_date=R`` -- the open version of every app after merging R.
-
-    Merging R reads only the state of the previous merged run (one row per app), never the whole
-    history; it rewrites only R's own partitions, so merging R again after a stop gives the same
-    result. Closing a version is expressed by its successor's opening; ``valid_to`` and
-    ``is_current`` are derived on read.
+    ``run_date=R`` under ``root`` holds the open version of every app after merging R: in
+    ``opened=1`` the versions that R opened, which together are the history, in ``opened=0`` those
+    that it left as they were. Merging R reads the versions of the previous merged run (one row per
+    app), never the whole history, and replaces R's own folder, so merging R again after a stop gives
+    the same result. A version is closed by its successor: ``valid_to`` and ``is_current`` are
+    derived on read.
     """
 
     def __init__(self, spark: SparkSession, root: str, tracked: list[str] | None = None):
@@ -41,72 +40,53 @@ class Scd2Store:
         self.root = root.rstrip("/")
         self.tracked = tracked or catalog.TRACKED_COLUMNS
 
-    @property
-    def openings_path(self) -> str:
-        return f"{self.root}/openings"
-
-    @property
-    def state_path(self) -> str:
-        return f"{self.root}/state"
-
-    def _state_before(self, run) -> DataFrame | None:
-        earlier = [v for v in partition_values(self.spark, self.state_path, "run_date") if v < str(run)]
+    def _state_before(self, run, schema: StructType) -> DataFrame | None:
+        earlier = [v for v in partition_values(self.spark, self.root, "run_date") if v < str(run)]
         if not earlier:
             return None
-        return self.spark.read.parquet(f"{self.state_path}/run_date={earlier[-1]}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/run_date={earlier[-1]}")
 
     def merge(self, run_rows: DataFrame, run) -> None:
         """Open a version for each new app or app whose tracked values changed at ``run``."""
         rows = run_rows.select("appid", *self.tracked)
-        prior = self._state_before(run)
+        first = rows.withColumns({"valid_from": F.lit(run), "opened": F.lit(1)})
+        prior = self._state_before(run, first.schema)
         if prior is None:
-            opened = rows
-            state = rows.withColumn("valid_from", F.lit(run))
+            state = first
         else:
             # full outer: apps absent from the run keep their open version in the state
             j = rows.withColumn("_in_run", F.lit(True)).alias("n").join(prior.alias("c"), "appid", "full_outer")
             changed = F.col("c.valid_from").isNull()
             for c in self.tracked:
                 changed = changed | null_safe_differs(F.col(f"n.{c}"), F.col(f"c.{c}"))
-            opens = F.col("n._in_run").isNotNull() & changed
-            opened = j.where(opens).select("appid", *[F.col(f"n.{c}").alias(c) for c in self.tracked])
-            state = j.select(
+            judged = j.withColumn("_opens", F.col("n._in_run").isNotNull() & changed)
+            state = judged.select(
                 "appid",
-                *[F.when(opens, F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in self.tracked],
-                F.when(opens, F.lit(run)).otherwise(F.col("c.valid_from")).alias("valid_from"),
-            )
-        for frame, path in ((opened, self.openings_path), (state, self.state_path)):
-            (
-                frame.withColumn("run_date", F.lit(run))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("run_date")
-                .parquet(path)
+                *[F.when(F.col("_opens"), F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in self.tracked],
+                F.when(F.col("_opens"), F.lit(run)).otherwise(F.col("c.valid_from")).alias("valid_from"),
+                F.col("_opens").cast("int").alias("opened"),
             )
+        state.write.mode("overwrite").partitionBy("opened").parquet(f"{self.root}/run_date={run}")
 
     def openings(self) -> DataFrame:
-        return self.spark.read.parquet(self.openings_path)
+        """Every version with the run that opened it."""
+        return self.spark.read.parquet(self.root).where("opened = 1").drop("opened", "valid_from")
 
     def read(self) -> DataFrame:
         return scd2_from_starts(self.openings(), self.tracked)
 
 
-def _runs(hist: DataFrame) -> list:
+def _runs(spark: SparkSession, folder: str) -> list:
     # one value per run date reaches the driver: the merge order
-    return [r[0] for r in hist.select("run_date").distinct().orderBy("run_date").collect()]
+    dated = snapshots(spark, folder).where("appid is not null").select("run_date").distinct()
+    return [r[0] for r in dated.orderBy("run_date").collect()] or [dt.date(1970, 1, 1)]
 
 
 def scd2_daily_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge every run of the daily history into the stored type-2 history, in run order.
-
-    The daily history is checkpointed once, so each merge reads its run's rows from a file rather
-    than recomputing the deduplication.
-    """
+    """Merge every run into the stored type-2 history, in run order; each merge reads its run's snapshots only."""
     store = Scd2Store(spark, root or work_path(spark, folder, "scd2_history", uuid.uuid4().hex))
-    shared_dir(spark)
-    hist = history(spark, folder, catalog.TRACKED_COLUMNS).select("appid", "run_date", *catalog.TRACKED_COLUMNS).checkpoint()
-    for run in _runs(hist):
-        store.merge(hist.where(F.col("run_date") == F.lit(run)), run)
+    for run in _runs(spark, folder):
+        store.merge(catalog_of_run(spark, folder, run, catalog.TRACKED_COLUMNS), run)
     return store.read()
 
 
@@ -142,15 +122,12 @@ class UpsertStore:
 
 
 def serving_table_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge each run of the daily history into a keyed serving table, in run order."""
-    shared_dir(spark)
-    hist = history(spark, folder, ["owners", "price", "discount", "languages"]).select(
-        "appid", "run_date", "name", "owners", "price", "discount", "ccu", language_codes("languages").alias("languagesAbbs")
-    ).checkpoint()
+    """Merge each run into a keyed serving table, in run order; each merge reads its run's snapshots only."""
     values = ["name", "owners", "price", "discount", "ccu", "languagesAbbs"]
     store = UpsertStore(spark, root or work_path(spark, folder, "serving_upsert", uuid.uuid4().hex), values)
-    for run in _runs(hist):
-        store.merge(hist.where(F.col("run_date") == F.lit(run)), run)
+    for run in _runs(spark, folder):
+        rows = catalog_of_run(spark, folder, run, ["owners", "price", "discount", "languages"])
+        store.merge(rows.withColumn("languagesAbbs", language_codes("languages")), run)
     return store.read().select(*SERVING_UPSERT_COLUMNS)
 
 

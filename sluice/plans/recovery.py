@@ -10,6 +10,7 @@ from sluice.operators.snapshots import latest_per_key, null_safe_differs
 from sluice.plans.common import history
 from sluice.session import work_path
 from sluice.sources.details import record_columns, valid_responses
+from sluice.sources.fs import exists
 from sluice.sources.tables import read_table
 
 COMPARED = ["ccu", "discount", "genre", "languages", "name", "owners", "price", "tags"]
@@ -37,12 +38,14 @@ def rebuild_history_from_landing(spark: SparkSession, folder: str, out: str | No
     stored), ``changed`` (with the fields that differ) or the ``same``.
     """
     responses = read_table(spark, folder, "detail_responses")
-    rebuilt = rebuilt_snapshots(responses)
     target = out or work_path(spark, folder, "rebuilt_snapshots")
-    rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(target)
-
     runs = responses.select("run_date").distinct()
-    new = spark.read.schema(rebuilt.schema).parquet(target).join(runs, "run_date", "left_semi").withColumn("found", F.lit(True))
+    for row in runs.collect():  # a folder for each run, replaced even where no valid response is left
+        of_run = responses.where(F.col("run_date") == F.lit(row["run_date"]))
+        rebuilt_snapshots(of_run).drop("run_date").write.mode("overwrite").parquet(f"{target}/run_date={row['run_date']}")
+
+    new = (spark.read.schema(rebuilt_snapshots(responses).schema).parquet(target) if exists(spark, target) else rebuilt_snapshots(responses)).join(
+        runs, "run_date", "left_semi").withColumn("found", F.lit(True))
     old = history(spark, folder).join(runs, "run_date", "left_semi").withColumn("found", F.lit(True))
     both = new.alias("new").join(old.alias("old"), ["run_date", "appid"], "full_outer")
     differing = F.array_compact(F.array(*[

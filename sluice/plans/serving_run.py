@@ -26,6 +26,7 @@ from sluice.session import work_path
 from sluice.sources.details import record_columns, with_parsed_body
 from sluice.sources.fetch import Transport, fetch
 from sluice.sources.fs import exists
+from sluice.sources.landing import write_counted
 from sluice.sources.named import empty_table, replace_table
 from sluice.sources.pages import unnest_pages
 from sluice.sources.results import ResultHistory, run_name_of
@@ -108,12 +109,16 @@ class ServingRun:
         rest = [c for c in valid.columns if c != "key"]
         return valid.groupBy("key").agg(F.max_by(F.struct(*rest), F.struct("answered_at", "attempt")).alias("r")).select("key", "r.*")
 
-    def land(self, kind: str, keys: DataFrame, parts: int = 1) -> None:
-        """Request the keys that have no valid landed answer, and land what comes."""
+    def land(self, kind: str, keys: DataFrame, parts: int = 1) -> dict[str, int]:
+        """Request the keys that have no valid landed answer, and land what comes; returns how many came, and failed."""
+        counts = {"answers": F.count(F.lit(1)), "failed": F.count_if(F.col("http_status") != 200)}
+        total = dict.fromkeys(counts, 0)
         for part in range(parts):
             wanted = keys.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
             wanted = wanted.join(self.answers(kind).where("valid").select("key"), "key", "left_anti")
-            self.source.request(kind, wanted).write.mode("append").parquet(self.path(kind))
+            landed = write_counted(self.source.request(kind, wanted), self.path(kind), counts)
+            total = {name: total[name] + landed[name] for name in counts}
+        return total
 
     def listed_apps(self) -> DataFrame:
         """Each app id on a valid page once, without blocked ones, as ``key``."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import catalog
@@ -30,3 +30,10 @@ def read_landing(spark: SparkSession, path: str, extra: list[tuple[str, str]] |
     schema = landing_schema(extra)
     df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     return df.drop(CORRUPT) if CORRUPT in df.columns else df
+
+
+def write_counted(rows: DataFrame, path: str, counts: dict[str, Column], mode: str = "append") -> dict[str, int]:
+    """Write ``rows`` as Parquet and return the aggregates ``counts`` over them, taken while they are written."""
+    observed = Observation()
+    rows.observe(observed, *[c.alias(name) for name, c in counts.items()]).write.mode(mode).parquet(path)
+    return observed.get

@@ -45,6 +45,16 @@ def test_every_difference_from_the_stored_history_is_named(spark, scratch):
         assert spark.read.parquet(f"{scratch}/rebuilt").count() == 4
 
 
+def test_a_run_without_valid_responses_any_more_loses_its_old_records(spark, scratch):
+    at = dt.datetime(2024, 3, 17, 1)
+    spark.createDataFrame([(1, RUN, at, "A")], "appid bigint, run_date date, fetched_at timestamp_ntz, name string").selectExpr(
+        "*", "null owners", "'100' price", "null discount", "5L ccu", "null languages", "null genre", "map('x', 1L, 'y', 2L) tags").write.parquet(
+        f"{scratch}/app_snapshots.parquet")
+    for body, outcome in ((_body(), "same"), (_body()[:-1], "lost")):
+        spark.createDataFrame([(1, RUN, 1, at, 200, body)], RESPONSE).write.mode("overwrite").parquet(f"{scratch}/detail_responses.parquet")
+        assert [r.outcome for r in rebuild_history_from_landing(spark, scratch, f"{scratch}/rebuilt").collect()] == [outcome]
+
+
 def test_empty_tables_give_no_rows(spark, scratch):
     spark.createDataFrame([], RESPONSE).write.parquet(f"{scratch}/detail_responses.parquet")
     spark.createDataFrame([], SNAPSHOT).write.parquet(f"{scratch}/app_snapshots.parquet")

@@ -97,6 +97,12 @@ def test_after_a_stop_only_what_has_no_valid_answer_is_requested(spark, api, scr
     assert (third.asked[PAGES], sorted(third.asked[DETAILS])) == ([2], [30, 70])
 
 
+def test_landing_counts_its_answers(spark, api, scratch):
+    job = serving_run(spark, api, scratch, "serving_test.counts")
+    assert job.land(PAGES, job.pages) == {"answers": 4, "failed": 2}
+    assert job.land(PAGES, job.pages) == {"answers": 2, "failed": 2}
+
+
 def test_a_run_without_good_rows_keeps_the_old_table(spark, api, scratch):
     serving_run(spark, api, scratch, "serving_test.kept").execute()
     for k in (10, 20):
