@@ -110,13 +110,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group: that with the smallest doc_id.
 
-    Ids are taken as unique; rows without an id stay.
+    Rows are told apart even if their ids are equal or null: of repeated rows one stays, and no row
+    goes because another one has its id. Rows without an id stay only where their group has no other.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle, max_bits)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rank = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("doc_id")
+    groups = near_duplicate_groups(numbered.select(rank, "text"), shingle, max_bits)
+    dropped = groups.where("doc_id._row != component_id._row").select("doc_id._row")
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

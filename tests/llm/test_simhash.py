@@ -60,4 +60,10 @@ def test_empty_table_and_null_ids(spark):
     rows = [(None, "a b c"), (None, None), (4, "a b c"), (4, "a b c")]
     got = near_duplicate_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r["doc_id"] is None, r["component_id"]) for r in got if r["component_id"]) == [(False, 4), (False, 4), (True, 4)]
-    assert keep_one_per_group(spark.createDataFrame(rows, schema)).count() == 4
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    far = "an entirely different text about something else"
+    rows = [(None, "a b c"), (None, None), (None, ""), (4, "a b c"), (4, "a b c"), (4, far), (5, far), (None, far)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [(0, ""), (4, "a b c"), (4, far)]
