@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.staging import stage
-from sluice.llm.tokens import map_tokens, tokenizer_file
+from sluice.llm.tokens import REMEMBERED, map_tokens, tokenizer_file
 from sluice.sources.tables import read_table
 
 CAPACITY = 4096
@@ -98,7 +98,7 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[Pa
     return fixed + _best_fit(left, capacity)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, remembered: int = REMEMBERED) -> DataFrame:
     """Each document's ids and the end id, longer ones cut after every ``capacity`` tokens.
 
     Columns: ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit),
@@ -118,7 +118,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                 yield {"doc_id": doc_id, "piece": piece, "start": at // 4, "length": length, "ids": own, "task": task, "nth": seen[length]}
                 seen[length] += 1
 
-    return map_tokens(docs, tokenizer, rows, schema)
+    return map_tokens(docs, tokenizer, rows, schema, remembered)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -154,15 +154,16 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         F.expr("begin + (rank - from_rank) % each * piece.length").alias("offset")).drop("rank")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, remembered: int = REMEMBERED) -> DataFrame:
     """Every piece of ``docs`` with its token ids and its place in the packed sequences.
 
     Columns: ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``sequence_id`` and ``offset``. The ids of a sequence are those of its pieces by ``offset``.
     Null and empty texts are their end id alone. Repeated rows are packed one by one; columns other
-    than ``doc_id`` and ``text`` are not read.
+    than ``doc_id`` and ``text`` are not read. Workers remember the ids of ``remembered`` words: fewer
+    take less memory and more time.
     """
-    pieces = stage(token_pieces(docs, tokenizer, capacity, end_id), "token-pieces")
+    pieces = stage(token_pieces(docs, tokenizer, capacity, end_id, remembered), "token-pieces")
     return place_pieces(pieces.withColumn("length", F.col("length").cast("long")), capacity)
 
 

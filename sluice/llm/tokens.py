@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-#: Words whose ids a worker remembers.
+#: Words whose ids a worker remembers, unless a job asks for fewer: it takes about 220 bytes for each.
 REMEMBERED = 1_000_000
 _SPACES = re.compile(r"\s\s")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n\S)")
@@ -39,11 +39,12 @@ class WordEncoder(dict):
     of special tokens are treated as the tokenizer treats them in a whole text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the cores belong to other tasks
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.remembered = remembered
         self.marks: dict[str, bytes] = {}
         self.forms = {ord(letter): self._form(letter) for letter in _LETTERS}
         self.before = self._form(" a").removesuffix(self._form("a"))
@@ -90,30 +91,31 @@ class WordEncoder(dict):
             return b""
         first, *rest = _BETWEEN_WORDS.split(text) if _SPACES.search(text) else text.replace("\n", " \n").split(" ")
         ids = b"".join([self._encode(first), *map(self.__getitem__, rest)])
-        if len(self) > REMEMBERED:
+        if len(self) > self.remembered:
             self.clear()
             self.marks.clear()
         return ids
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+_ENCODERS: dict[tuple[str, int], WordEncoder] = {}
 
 
-def encoder(definition: str) -> WordEncoder:
+def encoder(definition: str, remembered: int = REMEMBERED) -> WordEncoder:
     """This worker's encoder for a tokenizer; it stays with the worker from task to task."""
-    if definition not in _ENCODERS:
-        _ENCODERS[definition] = WordEncoder(definition)
-    return _ENCODERS[definition]
+    if (definition, remembered) not in _ENCODERS:
+        _ENCODERS[definition, remembered] = WordEncoder(definition, remembered)
+    return _ENCODERS[definition, remembered]
 
 
-def map_tokens(docs: DataFrame, path: str, rows: Callable[[Iterator[tuple[object, bytes]]], Iterator[dict]], schema: str) -> DataFrame:
+def map_tokens(docs: DataFrame, path: str, rows: Callable[[Iterator[tuple[object, bytes]]], Iterator[dict]], schema: str,
+               remembered: int = REMEMBERED) -> DataFrame:
     """Apply ``rows`` to each partition's pairs of ``doc_id`` and ids; what it yields become rows."""
     with open(path, encoding="utf-8") as file:
         definition = file.read()
     arrow = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition)
+        encode = encoder(definition, remembered)
 
         def pairs() -> Iterator[tuple[object, bytes]]:
             for batch in batches:
