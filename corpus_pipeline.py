@@ -20,6 +20,10 @@ from sluice.llm.toxicity import remove_toxic
 from sluice.sources.tables import read_table
 
 
+#: Workers stay from stage to stage with what they remember, so packing is kept small here.
+REMEMBERED_WORDS = 200_000
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     return remove_toxic(docs, read_table(spark, sf_dir, "labels"))
@@ -42,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document in pieces, each with its place in the training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
