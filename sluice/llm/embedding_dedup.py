@@ -1,13 +1,15 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-A rotation learned on a sample turns vectors into balanced binary codes whose bits split like the
-vectors do. Parts of the codes are the keys of several tables. Vectors that share a key in any
-table are compared by cosine in their original form. Identical vectors are compared as one.
+A rotation learned on a sample turns vectors into binary codes whose bits split like the vectors
+do; taking the sample's mean off first keeps the codes balanced when all vectors lean one way.
+Parts of the codes are the keys of several tables. Vectors that share a key in any table are
+compared by cosine in their original form. Identical vectors are compared as one.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,22 +45,40 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarra
     return rotation
 
 
-def table_layout(n: int, cosine: float, recall: float = RECALL) -> tuple[int, int]:
-    """Bits of a key and number of tables: keys grow with the data, tables make up for longer keys."""
+def table_layout(n: int, cosine: float, spread: np.ndarray, recall: float = RECALL) -> tuple[int, int]:
+    """Bits of a key and number of tables: keys grow with the data, tables make up for longer keys.
+
+    ``spread`` holds squared distances of unit vectors from their mean. The closer they are to it,
+    the wider the angle at which it sees two vectors of a given cosine, and the more tables it takes.
+    Where tables would compare more pairs than there are, a single one without bits holds all.
+    """
     bits = max(8, math.ceil(math.log2(max(n, 1) / 4096)))
-    same = (1 - math.acos(cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall) / math.log(1 - same))
+    seen = np.clip(1 - (1 - cosine) / np.maximum(spread, 1e-9), 0, 1)
+    missed = 1 - (1 - np.arccos(seen) / math.pi) ** bits
+    tables = bisect_left(range(1 << bits), True, lo=1, key=lambda k: bool((missed ** k).mean() <= 1 - recall)) if len(spread) else 1
+    return (bits, tables) if tables < 1 << bits else (0, 1)
+
 
+def with_keys(distinct: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """``distinct`` and ``keys``, one for each table; ``distinct`` is a stored table with ``id`` and ``embedding``.
 
-def _with_keys(distinct: DataFrame, rotations: np.ndarray, bits: int, tables: int) -> DataFrame:
-    """``distinct`` and ``keys``, one for each table."""
-    size = rotations.shape[1]
+    Vectors are neither null nor zero and hold finite numbers only.
+    """
+    n, size = distinct.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
+    size = size or 1
+    picked = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
+    sample = _unit(_matrix(picked, size)) if len(picked) else np.zeros((0, size))
+    mean = sample.mean(axis=0) if len(picked) else np.zeros(size)
+    sample -= mean
+    bits, tables = table_layout(n, cosine, (sample ** 2).sum(axis=1))
+    rotations = np.concatenate([learn_rotation(sample, seed) for seed in range(max(1, math.ceil(bits * tables / size)))], axis=1)
+    rotations = rotations[:, :bits * tables]
     powers = 1 << np.arange(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            projected = _matrix(batch.column("embedding"), size) @ np.concatenate(rotations, axis=1)
-            keys = (projected[:, :bits * tables] > 0).reshape(-1, tables, bits) @ powers
+            projected = (_unit(_matrix(batch.column("embedding"), size)) - mean) @ rotations
+            keys = (projected > 0).reshape(len(projected), tables, bits) @ powers
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(list(keys.astype(np.int64)), pa.list_(pa.int64()))], names=[*batch.schema.names, "keys"])
 
@@ -73,12 +93,13 @@ def _matrix(column: pa.ListArray, size: int) -> np.ndarray:
     return out
 
 
-def _links(members: DataFrame, size: int, cosine: float) -> DataFrame:
+def _links(members: DataFrame, cosine: float) -> DataFrame:
     """Per vector and cell: ``id``, ``links`` not counted elsewhere, ``root`` it is connected with."""
 
     def compare(row: dict, items: pa.StructArray) -> dict[str, np.ndarray]:
         ids, count, side = (items.field(c).to_numpy() for c in ("id", "count", "side"))
-        vectors = _unit(_matrix(items.field("embedding"), size))
+        embedding = items.field("embedding")
+        vectors = _unit(_matrix(embedding, int(np.diff(embedding.offsets.to_numpy()).max())))
         near = vectors @ vectors.T >= cosine
         np.fill_diagonal(near, False)
         if not row["diagonal"]:
@@ -114,13 +135,7 @@ def vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     distinct = stage(rows.where("label is not null").groupBy("label", "embedding").agg(
         F.min("vec_id").cast("long").alias("first"), F.count(F.lit(1)).alias("count")
     ).withColumn("id", F.xxhash64("label", "embedding")), "distinct-vectors")
-    n, size = distinct.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
-    bits, tables = table_layout(n, cosine)
-    size = size or 1
-    picked = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
-    sample = _unit(_matrix(picked, size)) if len(picked) else np.zeros((0, size))
-    rotations = np.array([learn_rotation(sample, seed) for seed in range(math.ceil(bits * tables / size))])
-    found = stage(_links(_with_keys(distinct, rotations, bits, tables), size, cosine), "vector-links")
+    found = stage(_links(with_keys(distinct, cosine), cosine), "vector-links")
 
     groups = connected_components(found.select(F.col("id").alias("src"), F.col("root").alias("dst")))
     counted = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from sluice.llm.embedding_dedup import vector_groups
+from sluice.llm.embedding_dedup import table_layout, vector_groups, with_keys
 from tests.test_graph import union_find
 
 SCHEMA = "vec_id long, embedding array<float>, label int, kept string"
@@ -39,5 +40,30 @@ def test_groups_equal_all_pairs(spark):
     assert all(r["kept"] == (k == r["component_id"]) for k, r in got.items())
 
 
+def test_vectors_that_all_lean_one_way(spark):
+    rng = np.random.default_rng(8)
+    n, size = 4000, 64
+    common, own = np.eye(size)[0] * 2, rng.normal(size=(n, size)) / 8  # a mean cosine of 0.8
+    own[1::4] = own[::4] + rng.normal(size=(n // 4, size)) * rng.choice([0.08, 0.1], (n // 4, 1))
+    vectors = (common + own).astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    assert 0.75 < np.median(cosines) < 0.85
+    links = (np.count_nonzero(cosines >= 0.93) - n) // 2
+    assert links > 500
+
+    table = spark.createDataFrame([(k, v.tolist(), 1, "x") for k, v in enumerate(vectors)], SCHEMA)
+    found = vector_groups(table).agg(F.sum("n_links")).first()[0] / 2
+    assert 0.99 * links <= found <= links
+    shared = with_keys(table.withColumnRenamed("vec_id", "id")).select(F.posexplode("keys")).groupBy("pos", "col").count()
+    compared = shared.agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0]
+    assert compared < 0.5 * n * (n - 1) / 2
+
+
+def test_all_pairs_where_tables_cannot_tell_vectors_apart():
+    assert table_layout(10_000, 0.93, np.full(100, 0.05)) == (0, 1)
+    assert table_layout(10_000, 0.93, np.ones(100))[1] < 20
+
+
 def test_empty_table(spark):
     assert vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
