@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sluice import catalog
 from sluice.functions.numbers import int_from_text
 from sluice.plans.common import band_index, catalog_of_run
+from sluice.session import shared_dir
 
 TAG_FEATURES = 64
 OWNER_INPUTS = ["owners", "positive", "negative", "average_forever", "median_forever", "price", "discount", "tags"]
@@ -61,9 +62,15 @@ def _band_label(idx: Column) -> Column:
     return F.element_at(F.array(*[F.lit(b) for b in catalog.OWNER_BANDS]), idx.cast("int") + 1)
 
 
+def _stored_features(spark: SparkSession, folder: str, run_date) -> DataFrame:
+    """Features of the current catalog, stored once: every pass of a fit reads them again."""
+    shared_dir(spark)
+    return owner_features(catalog_of_run(spark, folder, run_date, OWNER_INPUTS)).checkpoint()
+
+
 def owners_band_estimator(spark: SparkSession, folder: str, run_date=None, seed: int = 42) -> DataFrame:
     """Apps of the current catalog with an invalid or missing owners label and their estimated band."""
-    feats = owner_features(catalog_of_run(spark, folder, run_date, OWNER_INPUTS))
+    feats = _stored_features(spark, folder, run_date)
     model = owner_pipeline(seed).fit(feats.where(F.col("label").isNotNull()))
     scored = model.transform(feats.where(F.col("label").isNull()))
     prob = F.array_max(vector_to_array(F.col("probability")))
@@ -77,7 +84,7 @@ def owners_band_estimator(spark: SparkSession, folder: str, run_date=None, seed:
 
 def evaluate_owner_estimator(spark: SparkSession, folder: str, run_date=None, test_share: float = 0.2, seed: int = 42) -> dict:
     """Held-out accuracy of the estimator on labelled apps, beside the majority-band baseline."""
-    labelled = owner_features(catalog_of_run(spark, folder, run_date, OWNER_INPUTS)).where(F.col("label").isNotNull())
+    labelled = _stored_features(spark, folder, run_date).where(F.col("label").isNotNull())
     train, test = labelled.randomSplit([1 - test_share, test_share], seed)
     pred = owner_pipeline(seed).fit(train).transform(test)
     acc = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy").evaluate(pred)
