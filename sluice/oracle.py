@@ -6,10 +6,10 @@ same tables and compare the rows.
 
 from __future__ import annotations
 
-from sluice.plans import checks, dictionary, dumps, history, ingest, merges, networks, refresh, reports, reviews, serving_run, sketches, tagging
+from sluice.plans import bitemporal, checks, dictionary, dumps, history, ingest, merges, networks, refresh, reports, reviews, serving_run, sketches, tagging
 from sluice.streaming import gated_publish
 
-_MODULES = (reports, history, checks, tagging, sketches, ingest, merges, refresh, serving_run, dictionary, reviews, dumps, networks, gated_publish)
+_MODULES = (reports, history, bitemporal, checks, tagging, sketches, ingest, merges, refresh, serving_run, dictionary, reviews, dumps, networks, gated_publish)
 
 
 def reference_jobs() -> dict[str, tuple]:
