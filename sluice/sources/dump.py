@@ -11,8 +11,10 @@ Python-literal dump (``None``, ``True``, ``\\x`` and ``\\U`` escapes lose the wh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice import catalog
@@ -59,13 +61,16 @@ def read_dump(lines: DataFrame, fields=None) -> tuple[DataFrame, DataFrame]:
     return records_of(norm, fields), rejects_of(norm)
 
 
-def records_of(norm: DataFrame, fields=None) -> DataFrame:
-    """Accepted lines of a normalised dump as typed records (the strict JSON cannot fail to parse)."""
+def records_of(norm: DataFrame, fields=None, source: Sequence[str] = ("line_id", "file_name")) -> DataFrame:
+    """Accepted lines of a normalised dump as typed records (the strict JSON cannot fail to parse).
+
+    ``source`` names the columns of the dump that stay beside the fields.
+    """
     fields = list(fields or catalog.DETAIL_FIELDS)
     schema = ", ".join(f"`{n}` {t}" for n, t in fields)
     parsed = F.from_json("record", schema, {"mode": "FAILFAST"})
     return norm.where(F.col("status") == ACCEPTED).select(
-        "line_id", "file_name", *[parsed[n].alias(n) for n, _ in fields]
+        *source, *[parsed[n].alias(n) for n, _ in fields]
     )
 
 
@@ -94,8 +99,8 @@ def read_leaves(lines: DataFrame) -> DataFrame:
     return spread(lines.select("line_id", "file_name", "line")).mapInPandas(_records.leaf_reader, schema)
 
 
-def read_dump_relaxed(lines: DataFrame, fields=None) -> DataFrame:
-    """Records of the lines Spark's relaxed JSON parser accepts; every other line is dropped.
+def relaxed_record(line: Column, fields=None) -> Column:
+    """A line's record as Spark's relaxed JSON parser reads it; null for a line that it does not accept.
 
     One trailing comma is removed first. Numbers are read as bigint and the text-or-number fields as
     text; the corrupt-record field keeps validity tied to the whole line, whichever columns are used.
@@ -106,10 +111,14 @@ def read_dump_relaxed(lines: DataFrame, fields=None) -> DataFrame:
         for n, t in fields
         if not t.startswith("map<")
     ) + f", `{CORRUPT}` string"
-    text = F.regexp_replace(F.col("line"), r",\s*\z", "")
+    text = F.regexp_replace(line, r",\s*\z", "")
     parsed = F.from_json(text, ddl, RELAXED)
-    kept = lines.select(parsed.alias("r")).where(
-        F.col("r").isNotNull() & F.col(f"r.{CORRUPT}").isNull() & F.ltrim(F.col("line")).startswith("{")
-        & is_single_value(text, RELAXED)
-    )
+    whole = parsed.isNotNull() & parsed[CORRUPT].isNull() & F.ltrim(line).startswith("{") & is_single_value(text, RELAXED)
+    return F.when(whole, parsed)
+
+
+def read_dump_relaxed(lines: DataFrame, fields=None) -> DataFrame:
+    """The records that ``relaxed_record`` finds; every other line is dropped."""
+    fields = list(fields or catalog.DETAIL_FIELDS)
+    kept = lines.select(relaxed_record(F.col("line"), fields).alias("r")).where(F.col("r").isNotNull())
     return kept.select(*[F.col(f"r.{n}").alias(n) for n, t in fields if not t.startswith("map<")])
