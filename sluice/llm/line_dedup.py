@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.skew import join_counted
 from sluice.llm.staging import stage
 from sluice.sources.tables import read_table
 
@@ -76,9 +77,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     windows = stage(_windows(marked, min_words), "line-windows")
 
     # the earlier place has to end before the later one begins
-    earliest = windows.groupBy("run").agg(
-        F.min(F.struct("doc", F.col("last").alias("at"))).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = windows.join(earliest, "run").where(F.struct("doc", F.col("first").alias("at")) > F.col("earliest"))
+    earliest = stage(windows.groupBy("run").agg(
+        F.min(F.struct("doc", F.col("last").alias("at"))).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1"), "line-runs")
+    later = join_counted(windows, earliest, "run").where(F.struct("doc", F.col("first").alias("at")) > F.col("earliest"))
     order = Window.partitionBy("doc").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     apart = later.withColumn("apart", F.when(F.col("before") <= reached, 0).otherwise(1))
