@@ -96,7 +96,7 @@ def field_inventory(norm: DataFrame) -> DataFrame:
 def read_leaves(lines: DataFrame) -> DataFrame:
     """Every value of every record, whatever its fields: ``line_id``, ``file_name``, ``path``, ``kind``, ``value``."""
     schema = "line_id bigint, file_name string, path string, kind string, value string"
-    return spread(lines.select("line_id", "file_name", "line")).mapInPandas(_records.leaf_reader, schema)
+    return spread(lines.select("line_id", "file_name", "line")).mapInArrow(_records.leaf_reader, schema)
 
 
 def relaxed_record(line: Column, fields=None) -> Column:

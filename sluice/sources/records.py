@@ -15,9 +15,13 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
 
 INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 
+#: Lines whose decoded records a worker holds at once: they take many times the memory of their text.
+LINES_HELD = 500
+
 BLANK, ACCEPTED, REJECTED = "blank", "accepted", "rejected"
 
 
@@ -174,8 +178,12 @@ def record_leaves(line: str) -> list[tuple[str, str, str]] | None:
     return leaves
 
 
-def leaf_reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A ``mapInPandas`` function: the values of each line's record, one row each."""
-    for pdf in batches:
-        rows = [(number, name, *leaf) for number, name, line in zip(pdf["line_id"], pdf["file_name"], pdf["line"]) for leaf in record_leaves(line) or ()]
-        yield pd.DataFrame(rows, columns=["line_id", "file_name", "path", "kind", "value"])
+def leaf_reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A ``mapInArrow`` function: the values of each line's record, one row each."""
+    schema = pa.schema([("line_id", pa.int64()), *[(c, pa.string()) for c in ("file_name", "path", "kind", "value")]])
+    for batch in batches:
+        for start in range(0, batch.num_rows, LINES_HELD):
+            lines = zip(*[batch.column(c).slice(start, LINES_HELD).to_pylist() for c in ("line_id", "file_name", "line")])
+            rows = [(number, name, *leaf) for number, name, line in lines for leaf in record_leaves(line) or ()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
