@@ -1,7 +1,7 @@
 """Record dumps: a lossless reader with a quarantine, and the relaxed reader that drops bad lines.
 
 ``read_dump`` (lossless): every non-blank line becomes exactly one accepted record or one
-quarantined reject. Lines are normalised to strict JSON in Arrow batches (``mapInPandas``), then
+quarantined reject. Lines are normalised to strict JSON in Arrow batches (``mapInArrow``), then
 parsed and typed by Spark's ``from_json``.
 
 ``read_dump_relaxed``: Spark's own JSON parser with single quotes allowed; a line that does not
@@ -45,7 +45,7 @@ def normalize_dump(lines: DataFrame, fields=None) -> DataFrame:
     """Each line with ``status`` (accepted/rejected/blank), its strict-JSON ``record`` and field kinds."""
     fields = list(fields or catalog.DETAIL_FIELDS)
     lines = spread(lines.select("line_id", "file_name", "line"))
-    return lines.mapInPandas(
+    return lines.mapInArrow(
         _records.normalizer(fields, catalog.TEXT_OR_NUMBER_FIELDS), _NORMALIZED
     )
 

@@ -14,7 +14,6 @@ import json
 from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
 import pyarrow as pa
 
 INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
@@ -127,23 +126,22 @@ def normalize_line(line: str, fields: list[tuple[str, str]], text_or_number: fro
 
 
 def normalizer(fields: list[tuple[str, str]], text_or_number: frozenset[str]):
-    """A ``mapInPandas`` function: each line's status, strict-JSON record and field kinds."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            results = [normalize_line(x, fields, text_or_number) for x in pdf["line"]]
-            yield pd.DataFrame(
-                {
-                    "line_id": pdf["line_id"],
-                    "file_name": pdf["file_name"],
-                    "line": pdf["line"],
-                    "status": [r[0] for r in results],
-                    "record": [r[1] for r in results],
-                    "fields": [
-                        None if r[2] is None else [{"field": f, "kind": k} for f, k in r[2]] for r in results
-                    ],
-                }
-            )
+    """A ``mapInArrow`` function: each line's status, strict-JSON record and field kinds."""
+    kinds = pa.list_(pa.struct([("field", pa.string()), ("kind", pa.string())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, LINES_HELD):
+                part = batch.slice(start, LINES_HELD)
+                results = [normalize_line(x.as_py(), fields, text_or_number) for x in part.column("line")]
+                yield pa.RecordBatch.from_pydict({
+                    "line_id": part.column("line_id"),
+                    "file_name": part.column("file_name"),
+                    "line": part.column("line"),
+                    "status": pa.array([r[0] for r in results], pa.string()),
+                    "record": pa.array([r[1] for r in results], pa.string()),
+                    "fields": pa.array([None if r[2] is None else [{"field": f, "kind": k} for f, k in r[2]] for r in results], kinds),
+                })
 
     return run
 

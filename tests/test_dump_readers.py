@@ -8,7 +8,7 @@ import json
 import pyarrow as pa
 
 from sluice.sources.dump import field_inventory, normalize_dump, read_dump, read_dump_relaxed
-from sluice.sources.records import LINES_HELD, leaf_reader, normalize_line
+from sluice.sources.records import LINES_HELD, leaf_reader, normalize_line, normalizer
 
 FIELDS = [("id", "bigint"), ("n", "string"), ("tags", "map<string,bigint>")]
 
@@ -138,6 +138,7 @@ def test_few_decoded_lines_are_held_at_once():
     """However many lines arrive together, their records leave the worker in small parts, and all of them do."""
     n = 3 * LINES_HELD + 1
     lines = pa.RecordBatch.from_pydict({"line_id": range(n), "file_name": ["a"] * n, "line": ["{'id': 1, 'tags': {'x': 2}},"] * n})
-    parts = list(leaf_reader(iter([lines])))
-    assert max(p.num_rows for p in parts) == 2 * LINES_HELD
-    assert [i for p in parts for i in p.column("line_id").to_pylist()] == [i for i in range(n) for _ in range(2)]
+    for reader, each in ((leaf_reader, 2), (normalizer([("id", "bigint")], frozenset()), 1)):
+        parts = list(reader(iter([lines])))
+        assert max(p.num_rows for p in parts) == each * LINES_HELD
+        assert [i for p in parts for i in p.column("line_id").to_pylist()] == [i for i in range(n) for _ in range(each)]
