@@ -92,3 +92,13 @@ def test_rows_are_not_seen_before_a_verdict_counts_them(spark, scratch):
     job().run()
     assert job().published_rows().count() == 0
     assert job().verdicts().where("rule_id is not null").agg(F.max("row_count")).first()[0] == clean.count() + 1
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    spark.range(6).selectExpr("id AS appid", "date'2024-03-17' AS run_date").repartition(6).write.parquet(f"{scratch}/snaps")
+    rules = spark.read.parquet(str(FOLDER / "check_rules.parquet"))
+    batches = []
+    job = GatedPublish(spark, (f"{scratch}/snaps", {}), rules, f"{scratch}/out")
+    job.run(on_rows=batches.append)
+    assert batches == [0]
+    assert {r["row_count"] for r in job.verdicts().collect()} == {6}
