@@ -19,9 +19,10 @@ def key_terms(reviews: DataFrame, group: str = "appid", top: int = TOP) -> DataF
     groups have scores 0. Ties go by word. Null texts have no words; repeated texts all count.
     """
     words = reviews.select(group, F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("word"))
-    counts = words.groupBy(group, "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("having"))
-    groups = counts.select(group).distinct().agg(F.count(F.lit(1)).alias("groups"))
+    counts = words.where("word IS NOT NULL").groupBy(group, "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    # all three uses read "occurrences", so that Spark finds the words and shuffles their counts once and not three times
+    spread = counts.groupBy("word").agg(F.count_if(F.col("occurrences") > 0).alias("having"))
+    groups = counts.groupBy(group).agg(F.sum("occurrences").alias("words")).where("words > 0").agg(F.count(F.lit(1)).alias("groups"))
     scored = counts.join(spread, "word").crossJoin(F.broadcast(groups)).withColumn(
         "score", F.col("occurrences") * F.ln(F.col("groups") / F.col("having")))
     order = Window.partitionBy(group).orderBy(F.round("score", 6).desc(), "word")
@@ -36,8 +37,9 @@ def review_key_terms(spark: SparkSession, folder: str, run_date=None) -> DataFra
     apps = ids.withColumn("place", F.row_number().over(Window.orderBy("appid")) - 1)  # one number for each app of the catalog
     n = F.broadcast(ids.agg(F.count(F.lit(1)).alias("n")))
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    placed = documents.crossJoin(n).withColumn("place", F.expr("try_mod(doc_id, n)"))
-    return key_terms(placed.join(apps, "place").select("appid", "text"))
+    placed = documents.crossJoin(n).select(F.expr("try_mod(doc_id, n)").alias("place"), "text").where("place >= 0")
+    # the place stands for its app until the terms are found: only they are joined, not the texts
+    return key_terms(placed, "place").join(apps, "place").select("appid", "rank", "word", "occurrences", "score")
 
 
 # ---- reference SQL (DuckDB) --------------------------------------------------------------------

@@ -21,6 +21,14 @@ def test_key_terms_with_accents_nulls_and_ties(spark):
                      (2, 1): ("ant", 2, two), (2, 2): ("zoo", 2, two), (2, 3): ("game", 2, 0.0)}
 
 
+def test_words_of_reviews_are_found_and_shuffled_once(spark):
+    reviews = spark.createDataFrame([(k % 5, f"made up w{'x' * k} made") for k in range(20)], "appid bigint, text string")  # made-up reviews
+    terms = key_terms(reviews)
+    assert len(terms.collect()) == 30
+    plan = terms._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Generate explode") == 1
+
+
 def test_recoding_by_a_table_equals_the_expression(spark):
     lists = ["English, French", "Simplified Chinese, Traditional Chinese", "english", "English,,French", ",English", "English,,", "English, ", ",,", "", None,
              "English, French"]
