@@ -41,10 +41,12 @@ class FrequencyTable:
         self.frequency = share.astype(np.uint64)
         self.start = (np.cumsum(share) - share).astype(np.uint64)
         self.slot = np.repeat(np.arange(len(share), dtype=np.int32), share)
+        self.symbol = np.zeros(self.tokens.max(initial=-1) + 1, np.int32)
+        self.symbol[self.tokens] = np.arange(len(share))
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
         """Final lane states and the stream of 32-bit words, in the order of decoding."""
-        symbols = np.searchsorted(self.tokens, ids)
+        symbols = self.symbol[ids]
         state, words = np.full(LANES, _LOW), []
         for at in range((len(ids) - 1) // LANES * LANES, -1, -LANES):
             own = symbols[at:at + LANES]
@@ -76,26 +78,37 @@ def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Ids of consecutive documents, still as plain integers.
 
     ``part`` numbers the tasks in the order of documents, ``first`` the ids of a task before a block.
+    The last block of a task, which may be empty, has in ``counts`` how often the task met each token.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(documents: Iterator[tuple[object, bytes]]) -> Iterator[dict]:
-        keys, lengths, held, size, first = [], [], [], 0, 0
+        keys, lengths, held, size, first, total = [], [], [], 0, 0, np.zeros(0, np.int64)
+
+        def block() -> dict:
+            nonlocal total
+            ids = b"".join(held)
+            found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+            found[:len(total)] += total
+            total = found
+            return {"first": first, "doc_ids": keys, "lengths": lengths, "ids": ids, "counts": None}
+
         for doc_id, ids in documents:
             keys.append(doc_id)
             lengths.append(len(ids) // 4 + 1)
             held += [ids, end]
             size += lengths[-1]
             if size >= BLOCK:
-                yield {"first": first, "doc_ids": keys, "lengths": lengths, "ids": b"".join(held)}
+                yield block()
                 keys, lengths, held, size, first = [], [], [], 0, first + size
-        if keys:
-            yield {"first": first, "doc_ids": keys, "lengths": lengths, "ids": b"".join(held)}
+        if first or keys:
+            last, seen = block(), np.flatnonzero(total)
+            yield last | {"counts": [{"token": token, "n": n} for token, n in zip(seen.tolist(), total[seen].tolist())]}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    made = map_tokens(ordered, tokenizer, rows, f"first long, doc_ids array<{kind}>, lengths array<long>, ids binary")
-    return made.withColumn("part", F.spark_partition_id())
+    schema = f"first long, doc_ids array<{kind}>, lengths array<long>, ids binary, counts array<struct<token: long, n: long>>"
+    return map_tokens(ordered, tokenizer, rows, schema).withColumn("part", F.spark_partition_id())
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
@@ -105,20 +118,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     an id come first; repeated ids follow each other in the order of their texts.
     """
     blocks = stage(_token_blocks(docs, tokenizer, end_id), "token-blocks")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"token": seen, "n": total[seen]})
-
-    counted = blocks.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counted = blocks.select(F.inline("counts")).groupBy("token").agg(F.sum("n").alias("n"))
     counted.coalesce(1).write.parquet(f"{path}/frequencies")
     table = _shared_table(docs.sparkSession, path)
+    blocks = blocks.drop("counts")
     schema = blocks.drop("ids").withColumns({
         "states": F.lit(b""), "words": F.lit(b""), "checksum": F.lit(0).cast("long")}).schema
     coded = arrow_schema(schema)

@@ -8,14 +8,19 @@ import string
 from array import array
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Words whose ids a worker remembers, unless a job asks for fewer: it takes about 220 bytes for each.
 REMEMBERED = 1_000_000
-_SPACES = re.compile(r"\s\s")
+#: Bytes of text whose words are looked up together, unless one text is longer.
+TOGETHER = 4 << 20
+#: Two characters that Python takes for white space, in the syntax of Arrow.
+_SPACES = r"[\t-\r\x1c-\x1f\x{85}\pZ]{2}"
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n\S)")
 # Letters of Latin scripts; U+0130 is left out, as its lower case is two characters.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, [*range(0xC0, 0x130), *range(0x131, 0x250)])))
@@ -85,16 +90,36 @@ class WordEncoder(dict):
         self[word] = ids
         return ids
 
-    def __call__(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; none for null and empty texts."""
-        if not text:
-            return b""
-        first, *rest = _BETWEEN_WORDS.split(text) if _SPACES.search(text) else text.replace("\n", " \n").split(" ")
-        ids = b"".join([self._encode(first), *map(self.__getitem__, rest)])
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each text; only texts with white space in a row need a look at each character's neighbours."""
+        spaced = pc.match_substring_regex(texts, _SPACES)
+        plain = pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(spaced)), "\n", " \n"), " ")
+        if len(plain) == len(texts):
+            return plain
+        others = pa.array(map(_BETWEEN_WORDS.split, texts.filter(spaced).to_pylist()), plain.type)
+        order = np.argsort(spaced.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([plain, others]).take(pa.array(np.argsort(order)))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for null and empty texts.
+
+        Each different word of the texts is looked up once.
+        """
         if len(self) > self.remembered:
             self.clear()
             self.marks.clear()
-        return ids
+        split = self._split(texts.fill_null(""))
+        firsts, others = pc.list_element(split, 0).to_numpy(zero_copy_only=False), pc.list_slice(split, 1)
+        words = others.values.dictionary_encode()
+        known = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
+        _, ends, ids = known.take(words.indices).buffers()
+        at, ids = np.frombuffer(ends, np.int64)[others.offsets.to_numpy()].tolist(), memoryview(ids or b"")
+        for first, start, end in zip(firsts, at, at[1:]):
+            yield b"".join((self._encode(first), ids[start:end]))
+
+    def __call__(self, text: str | None) -> bytes:
+        """The ids of a single text."""
+        return next(self.encode(pa.array([text], pa.string())))
 
 
 _ENCODERS: dict[tuple[str, int], WordEncoder] = {}
@@ -115,12 +140,15 @@ def map_tokens(docs: DataFrame, path: str, rows: Callable[[Iterator[tuple[object
     arrow = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition, remembered)
+        words = encoder(definition, remembered)
 
         def pairs() -> Iterator[tuple[object, bytes]]:
             for batch in batches:
-                for key, text in zip(batch.column("doc_id"), batch.column("text")):
-                    yield key.as_py(), encode(text.as_py())
+                size = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64)
+                cuts = np.flatnonzero(np.diff(size // TOGETHER)) + 1
+                for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                    keys, texts = batch.slice(start, end - start).select(["doc_id", "text"]).columns
+                    yield from zip(keys.to_pylist(), words.encode(texts))
 
         yield from in_batches(rows(pairs()), arrow)
 

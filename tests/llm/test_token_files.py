@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sluice.llm import token_files
@@ -26,6 +28,41 @@ def test_words_encode_as_whole_texts(name):
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encode_together_as_alone():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encode = WordEncoder(file.read())
+    rng = random.Random(5)
+    marks = [" ", "\n", "\n\n", "\x85 ", "\u2003", "Word", "a", "é,", "漢", "<|endoftext|>"]
+    texts = [None, "", " ", *("".join(rng.choices(marks, k=rng.randrange(14))) for _ in range(1000))]
+    assert list(encode.encode(pa.array(texts)[1:])) == [encode(text) for text in texts[1:]]
+
+
+def test_words_are_looked_up_once_for_many_texts():
+    looked_up = []
+
+    class Counting(WordEncoder):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encode = Counting(file.read())
+    ids = list(encode.encode(pa.array(["some words come back"] * 500)))
+    assert len(set(ids)) == 1 and len(ids) == 500
+    assert sorted(looked_up) == ["back", "come", "words"]
+
+
+def test_blocks_bring_the_counts_of_their_tokens(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK", 50)
+    docs = spark.createDataFrame([(k, "count these tokens " * (k % 9)) for k in range(60)], "doc_id long, text string")
+    blocks = token_files._token_blocks(docs, tokenizer_file("byte_bpe_50k.json"), 0).collect()
+    tokens, counts = np.unique(np.frombuffer(b"".join(b["ids"] for b in blocks), "<u4"), return_counts=True)
+    found = Counter()
+    for b in blocks:
+        found.update({c["token"]: c["n"] for c in b["counts"] or []})
+    assert found == dict(zip(tokens.tolist(), counts.tolist()))
+
+
 def test_coder_restores_ids():
     rng = np.random.default_rng(4)
     for n in (0, 1, 1023, 1024, 5000, 70_000):
