@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 #: Words whose ids a worker remembers, unless a job asks for fewer: it takes about 220 bytes for each.
 REMEMBERED = 1_000_000
-#: Bytes of text whose words are looked up together, unless one text is longer.
-TOGETHER = 4 << 20
+#: Bytes of text whose words are looked up together, for each word that is remembered, unless one text is longer.
+TOGETHER = 4
 #: Two characters that Python takes for white space, in the syntax of Arrow.
 _SPACES = r"[\t-\r\x1c-\x1f\x{85}\pZ]{2}"
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n\S)")
@@ -105,13 +105,13 @@ class WordEncoder(dict):
 
         Each different word of the texts is looked up once.
         """
-        if len(self) > self.remembered:
-            self.clear()
-            self.marks.clear()
         split = self._split(texts.fill_null(""))
         firsts, others = pc.list_element(split, 0).to_numpy(zero_copy_only=False), pc.list_slice(split, 1)
         words = others.values.dictionary_encode()
         known = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
+        if len(self) > self.remembered:
+            self.clear()
+            self.marks.clear()
         _, ends, ids = known.take(words.indices).buffers()
         at, ids = np.frombuffer(ends, np.int64)[others.offsets.to_numpy()].tolist(), memoryview(ids or b"")
         for first, start, end in zip(firsts, at, at[1:]):
@@ -145,7 +145,7 @@ def map_tokens(docs: DataFrame, path: str, rows: Callable[[Iterator[tuple[object
         def pairs() -> Iterator[tuple[object, bytes]]:
             for batch in batches:
                 size = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64)
-                cuts = np.flatnonzero(np.diff(size // TOGETHER)) + 1
+                cuts = np.flatnonzero(np.diff(size // (TOGETHER * remembered))) + 1
                 for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
                     keys, texts = batch.slice(start, end - start).select(["doc_id", "text"]).columns
                     yield from zip(keys.to_pylist(), words.encode(texts))
